@@ -118,100 +118,50 @@ def q_amount_by_side(tier_side: DataFrame) -> DataFrame:
     return tier_side.groupBy("transaction_type").agg(F.sum("total_amount").alias("total_trade_amount"))
 
 
-def q_sector_last_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Technology's quantity last month. Reads the tables in ``data_dir``."""
-    return q_sector_last_month(M.mart_sector_trend(Workload(spark, data_dir).final_trades))
-
-
-def q_top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten customers by amount. Reads the tables in ``data_dir``."""
-    w = Workload(spark, data_dir)
-    return q_top_customers(M.mart_top_customers(w.final_trades), M.mart_peak_portfolio(w.wide))
-
-
-def q_retail_trade_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean retail trade size. Reads the tables in ``data_dir``."""
-    return q_retail_trade_size(Workload(spark, data_dir).integrated)
-
-
-def q_weekend_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekend trade count. Reads the tables in ``data_dir``."""
-    return q_weekend_count(Workload(spark, data_dir).integrated)
-
-
-def q_most_liquid_sector_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Largest High-tier sector by amount. Reads the tables in ``data_dir``."""
-    return q_most_liquid_sector(Workload(spark, data_dir).integrated)
-
-
-def q_customer_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades of the busiest account. Reads the tables in ``data_dir``."""
-    return q_customer_trades(Workload(spark, data_dir).integrated)
-
-
-def q_buy_sell_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount per side from the tier-by-side result. Reads the tables in ``data_dir``."""
-    return q_buy_sell_amount(A.tier_buy_sell_amount(Workload(spark, data_dir).final_trades))
-
-
-def q_busiest_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday with the most money traded. Reads the tables in ``data_dir``."""
-    return q_busiest_day(M.mart_weekday(Workload(spark, data_dir).final_trades))
-
-
-def q_high_tier_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers traded in the High tier. Reads the tables in ``data_dir``."""
-    return q_high_tier_tickers(Workload(spark, data_dir).integrated)
-
-
-def q_count_by_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades per account type. Reads the tables in ``data_dir``."""
-    return q_count_by_account(Workload(spark, data_dir).integrated)
-
-
-def q_top_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticker with the largest quantity. Reads the tables in ``data_dir``."""
-    return q_top_ticker(M.mart_ticker_volume(Workload(spark, data_dir).final_trades))
-
-
-def q_holiday_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of trades on holidays. Reads the tables in ``data_dir``."""
-    return q_holiday_share(M.mart_holiday(Workload(spark, data_dir).final_trades))
-
-
-def q_sector_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean log price of every sector. Reads the tables in ``data_dir``."""
-    return q_sector_price(A.avg_log_price_by_sector(Workload(spark, data_dir).final_trades))
-
-
-def q_unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers who traded. Reads the tables in ``data_dir``."""
-    return q_unique_customers(Workload(spark, data_dir).integrated)
-
-
-def q_amount_by_side_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount per side. Reads the tables in ``data_dir``."""
-    return q_amount_by_side(A.tier_buy_sell_amount(Workload(spark, data_dir).final_trades))
-
-
-# The questions in their numbered order, with their default readings.
-QUESTIONS = [
-    ("q_sector_last_month", q_sector_last_month_job),
-    ("q_top_customers", q_top_customers_job),
-    ("q_retail_trade_size", q_retail_trade_size_job),
-    ("q_weekend_count", q_weekend_count_job),
-    ("q_most_liquid_sector", q_most_liquid_sector_job),
-    ("q_customer_trades", q_customer_trades_job),
-    ("q_buy_sell_amount", q_buy_sell_amount_job),
-    ("q_busiest_day", q_busiest_day_job),
-    ("q_high_tier_tickers", q_high_tier_tickers_job),
-    ("q_count_by_account", q_count_by_account_job),
-    ("q_top_ticker", q_top_ticker_job),
-    ("q_holiday_share", q_holiday_share_job),
-    ("q_sector_price", q_sector_price_job),
-    ("q_unique_customers", q_unique_customers_job),
-    ("q_amount_by_side", q_amount_by_side_job),
-]
+# Each question's default reading as a plan over one workload, in numbered order.
+QUESTION_PLANS = {
+    "q_sector_last_month": lambda w: q_sector_last_month(M.mart_sector_trend(w.final_trades)),
+    "q_top_customers": lambda w: q_top_customers(M.mart_top_customers(w.final_trades),
+                                                 M.mart_peak_portfolio(w.wide)),
+    "q_retail_trade_size": lambda w: q_retail_trade_size(w.integrated),
+    "q_weekend_count": lambda w: q_weekend_count(w.integrated),
+    "q_most_liquid_sector": lambda w: q_most_liquid_sector(w.integrated),
+    "q_customer_trades": lambda w: q_customer_trades(w.integrated),
+    "q_buy_sell_amount": lambda w: q_buy_sell_amount(A.tier_buy_sell_amount(w.final_trades)),
+    "q_busiest_day": lambda w: q_busiest_day(M.mart_weekday(w.final_trades)),
+    "q_high_tier_tickers": lambda w: q_high_tier_tickers(w.integrated),
+    "q_count_by_account": lambda w: q_count_by_account(w.integrated),
+    "q_top_ticker": lambda w: q_top_ticker(M.mart_ticker_volume(w.final_trades)),
+    "q_holiday_share": lambda w: q_holiday_share(M.mart_holiday(w.final_trades)),
+    "q_sector_price": lambda w: q_sector_price(A.avg_log_price_by_sector(w.final_trades)),
+    "q_unique_customers": lambda w: q_unique_customers(w.integrated),
+    "q_amount_by_side": lambda w: q_amount_by_side(A.tier_buy_sell_amount(w.final_trades)),
+}
+
+
+def _job(name: str, doc: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return QUESTION_PLANS[name](Workload(spark, data_dir))
+    job.__name__ = f"{name}_job"
+    job.__doc__ = f"{doc} Reads the tables in ``data_dir``."
+    return job
+
+
+q_sector_last_month_job = _job("q_sector_last_month", "Technology's quantity last month.")
+q_top_customers_job = _job("q_top_customers", "Top ten customers by amount.")
+q_retail_trade_size_job = _job("q_retail_trade_size", "Mean retail trade size.")
+q_weekend_count_job = _job("q_weekend_count", "Weekend trade count.")
+q_most_liquid_sector_job = _job("q_most_liquid_sector", "Largest High-tier sector by amount.")
+q_customer_trades_job = _job("q_customer_trades", "Trades of the busiest account.")
+q_buy_sell_amount_job = _job("q_buy_sell_amount", "Amount per side from the tier-by-side result.")
+q_busiest_day_job = _job("q_busiest_day", "Weekday with the most money traded.")
+q_high_tier_tickers_job = _job("q_high_tier_tickers", "Tickers traded in the High tier.")
+q_count_by_account_job = _job("q_count_by_account", "Trades per account type.")
+q_top_ticker_job = _job("q_top_ticker", "Ticker with the largest quantity.")
+q_holiday_share_job = _job("q_holiday_share", "Share of trades on holidays.")
+q_sector_price_job = _job("q_sector_price", "Mean log price of every sector.")
+q_unique_customers_job = _job("q_unique_customers", "Distinct customers who traded.")
+q_amount_by_side_job = _job("q_amount_by_side", "Amount per side.")
 
 _TIER_SIDE = ("tier_side", """
     SELECT stock_liquidity_tier, transaction_type, SUM(total_trade_amount) AS total_amount
