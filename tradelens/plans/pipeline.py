@@ -24,9 +24,10 @@ from tradelens.operators.encoding import (build_codebook, decode_table, encode_p
                                           encode_table, encoded_columns, first_seen_codebook,
                                           load_codebook, save_codebook)
 from tradelens.operators.reshape import conform_schema
-from tradelens.operators.sampling import overlap_ids, split_holdout
+from tradelens.operators.sampling import HOLDOUT_RANK_SQL, overlap_ids, split_holdout
 from tradelens.plans import analytics as A
 from tradelens.plans import marts as M
+from tradelens.plans.sql import over_base
 from tradelens.plans.workload import Workload
 from tradelens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_STOCK, INTEGRATED_COLUMNS, TRADES, WIDE_COLUMNS
 from tradelens.session import run_folder
@@ -305,3 +306,118 @@ def load_raw_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: w.raw(name) for name in
               ["trades", "dim_customer", "dim_stock", "dim_date", "daily_trade_prices"]}
     return load_and_verify(db, tables)
+
+
+# ---- Reference SQL (DuckDB) over the raw tables ----
+
+def _label_union(table: str, columns: list[str]) -> str:
+    return " UNION ".join(f"SELECT '{c}' AS column_name, {c} AS original_value FROM {table} "
+                          f"WHERE {c} IS NOT NULL" for c in columns)
+
+
+_LABELS = ["stock_ticker", "transaction_type", "customer_account_type", "stock_sector", "stock_industry"]
+_DAYS = ["Friday", "Monday", "Saturday", "Sunday", "Thursday", "Tuesday", "Wednesday"]
+_COLS = ", ".join(INTEGRATED_COLUMNS)
+
+_SPLIT_CTES = [
+    ("ranked", HOLDOUT_RANK_SQL),
+    ("stream_part", f"SELECT {_COLS} FROM ranked WHERE rk <= floor(0.05 * n_all)"),
+    ("batch_part", f"SELECT {_COLS} FROM ranked WHERE rk > floor(0.05 * n_all)"),
+]
+_CODEBOOK = f"""
+    SELECT column_name, original_value,
+           CAST(row_number() OVER (PARTITION BY column_name ORDER BY original_value) - 1 AS INTEGER)
+               AS encoded_value, CAST(NULL AS VARCHAR) AS encoded_column
+    FROM ({_label_union("batch_part", _LABELS)})
+    UNION ALL
+    SELECT DISTINCT 'day_name', day_name, CAST(NULL AS INTEGER), 'day_' || day_name
+    FROM batch_part WHERE day_name IS NOT NULL
+    UNION ALL
+    SELECT * FROM (VALUES ('is_weekend', 'False', 0, CAST(NULL AS VARCHAR)),
+                          ('is_weekend', 'True', 1, NULL), ('is_holiday', 'False', 0, NULL),
+                          ('is_holiday', 'True', 1, NULL)) v(column_name, original_value, encoded_value,
+                                                           encoded_column)"""
+
+
+def _encode_sql(source: str) -> str:
+    joins = " ".join(f"LEFT JOIN codebook k_{c} ON k_{c}.column_name = '{c}' AND k_{c}.original_value = s.{c}"
+                     for c in _LABELS)
+    code = {c: f"CASE WHEN s.{c} IS NULL THEN NULL ELSE coalesce(k_{c}.encoded_value, -1) END AS {c}"
+            for c in _LABELS}
+    cols = []
+    for c in INTEGRATED_COLUMNS:
+        if c == "day_name":
+            continue
+        if c in code:
+            cols.append(code[c])
+        elif c in ("is_weekend", "is_holiday"):
+            cols.append(f"CAST(coalesce(CAST(s.{c} AS INTEGER), 0) AS INTEGER) AS {c}")
+        else:
+            cols.append(f"s.{c}")
+    cols += [f"CAST(coalesce(s.day_name = '{d}', false) AS INTEGER) AS day_{d}" for d in _DAYS]
+    return f"SELECT {', '.join(cols)} FROM {source} s {joins}"
+
+
+_ENCODED_CTES = _SPLIT_CTES + [("codebook", _CODEBOOK), ("encoded_batch", _encode_sql("batch_part"))]
+_FINAL_CTES = _ENCODED_CTES + [
+    ("final_table", "SELECT * FROM encoded_batch UNION ALL SELECT * FROM (" + _encode_sql("records") + ")")]
+
+SPLIT_STREAM_HOLDOUT_SQL = over_base("""
+    SELECT 'stream' AS part, (SELECT COUNT(*) FROM stream_part) AS row_count, o.n AS overlap_ids
+    FROM (SELECT COUNT(DISTINCT transaction_id) AS n FROM stream_part
+          WHERE transaction_id IN (SELECT transaction_id FROM batch_part)) o
+    UNION ALL
+    SELECT 'batch', (SELECT COUNT(*) FROM batch_part), o.n
+    FROM (SELECT COUNT(DISTINCT transaction_id) AS n FROM stream_part
+          WHERE transaction_id IN (SELECT transaction_id FROM batch_part)) o""", _SPLIT_CTES)
+BUILD_CODEBOOK_SQL = over_base("SELECT * FROM codebook", _SPLIT_CTES + [("codebook", _CODEBOOK)])
+ENCODE_BATCH_TABLE_SQL = over_base("SELECT * FROM encoded_batch", _ENCODED_CTES)
+CONSUME_TRADE_STREAM_SQL = over_base("SELECT * FROM final_table ORDER BY transaction_id", _FINAL_CTES)
+
+_DECODE_JOINS = " ".join(
+    f"LEFT JOIN codebook d_{c} ON d_{c}.column_name = '{c}' AND d_{c}.encoded_value = f.{c}" for c in _LABELS)
+_DECODE_COLS = []
+for _c in INTEGRATED_COLUMNS:
+    if _c in _LABELS:
+        _DECODE_COLS.append(f"d_{_c}.original_value AS {_c}")
+    elif _c == "day_name":
+        _DECODE_COLS.append("CASE " + " ".join(
+            f"WHEN f.day_{d} = 1 THEN '{d}'" for d in
+            ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]) + " END AS day_name")
+    elif _c in ("is_weekend", "is_holiday"):
+        _DECODE_COLS.append(f"CASE WHEN f.{_c} = 1 THEN true WHEN f.{_c} = 0 THEN false END AS {_c}")
+    else:
+        _DECODE_COLS.append(f"f.{_c}")
+DECODE_FINAL_TABLE_SQL = over_base(
+    f"SELECT {', '.join(_DECODE_COLS)} FROM final_table f {_DECODE_JOINS}", _FINAL_CTES)
+
+_FS_COLUMNS = ["stock_ticker", "transaction_type", "customer_account_type", "day_name", "stock_liquidity_tier",
+               "stock_sector", "stock_industry", "is_weekend", "is_holiday"]
+
+
+def _as_text(c: str, alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    if c in ("is_weekend", "is_holiday"):
+        return f"CASE WHEN {p}{c} THEN 'True' WHEN NOT {p}{c} THEN 'False' END"
+    return f"{p}{c}"
+
+
+_FIRST_SEEN = """
+    SELECT column_name, original_value,
+           CAST(row_number() OVER (PARTITION BY column_name ORDER BY first_id, original_value) - 1 AS INTEGER)
+               AS encoded_value
+    FROM (SELECT column_name, original_value, MIN(transaction_id) AS first_id
+          FROM (""" + " UNION ALL ".join(
+    f"SELECT transaction_id, '{c}' AS column_name, {_as_text(c)} AS original_value FROM integrated"
+    for c in _FS_COLUMNS) + """)
+          WHERE original_value IS NOT NULL GROUP BY 1, 2)"""
+LABEL_ENCODE_FIRST_SEEN_SQL = over_base(_FIRST_SEEN)
+ENCODE_PASSTHROUGH_SQL = over_base(
+    "SELECT " + ", ".join(
+        (f"coalesce(CAST(b_{c}.encoded_value AS VARCHAR), {_as_text(c, 'r')}) AS {c}" if c in _FS_COLUMNS
+         else f"r.{c}") for c in ["msg_partition", "msg_offset"] + INTEGRATED_COLUMNS)
+    + " FROM records r " + " ".join(
+        f"LEFT JOIN fs b_{c} ON b_{c}.column_name = '{c}' AND b_{c}.original_value = {_as_text(c, 'r')}"
+        for c in _FS_COLUMNS),
+    [("fs", _FIRST_SEEN)])
+PARSE_TRADE_MESSAGES_SQL = over_base("SELECT * FROM records")
