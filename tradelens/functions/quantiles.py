@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 MAX_COLLECT = 50_000
 HISTOGRAM_BUCKETS = 4096
 
@@ -62,27 +62,47 @@ def order_statistics(df: DataFrame, wanted: dict[str, "callable"], *,
     """Exact values at 0-based ranks of the sorted non-null values per column.
 
     ``wanted`` maps a column to a function of its non-null count ``n`` that
-    returns the ranks wanted. ``probs`` optionally gives the matching
-    probabilities for the sketch bracket (rank / (n - 1) is used otherwise).
-    Returns, per column, ``{"n", "min", "max", "values": {rank: value}}``.
+    returns the ranks wanted. ``probs`` optionally gives, per column, the
+    probabilities near which those ranks lie; the sketch then runs in the
+    same pass as the count. Returns, per column,
+    ``{"n", "min", "max", "values": {rank: value}}``.
     """
     columns = list(wanted)
-    summary = column_summary(df, columns)
+    delta = 4.0 / accuracy
+    hints = {c: sorted(set(probs[c])) for c in columns} if probs else None
+
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        if hints:
+            aggs.append(F.percentile_approx(c, _bracket_probs(hints[c], delta), accuracy).alias(f"s{i}"))
+    row = df.agg(*aggs).first()
+    summary = {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"], "values": {}}
+               for i, c in enumerate(columns)}
+
     targets: list[_Target] = []
     for c in columns:
         n = summary[c]["n"]
-        summary[c]["values"] = {}
         if n == 0:
             continue
         for rank in sorted(set(int(r) for r in wanted[c](n))):
             if not 0 <= rank < n:
                 raise ValueError(f"rank {rank} outside 0..{n - 1} for {c}")
-            p = rank / (n - 1) if n > 1 else 0.5
-            targets.append(_Target(c, rank, p))
+            targets.append(_Target(c, rank, rank / (n - 1) if n > 1 else 0.5))
     if not targets:
         return summary
 
-    _bracket_with_sketch(df, targets, summary, accuracy)
+    if hints:
+        sketches = {c: (_bracket_probs(hints[c], delta), row[f"s{i}"]) for i, c in enumerate(columns)}
+    else:
+        sketches = _sketch(df, targets, delta, accuracy)
+    for t in targets:
+        grid, values = sketches[t.column]
+        below = [v for p, v in zip(grid, values) if p <= t.prob - delta / 2]
+        above = [v for p, v in zip(grid, values) if p >= t.prob + delta / 2]
+        t.lo = float(below[-1]) if below else float(summary[t.column]["min"])
+        t.hi = float(above[0]) if above else float(summary[t.column]["max"])
+
     _verify_brackets(df, targets, summary)
     while not all(t.done for t in targets):
         open_ = [t for t in targets if not t.done]
@@ -100,16 +120,21 @@ def order_statistics(df: DataFrame, wanted: dict[str, "callable"], *,
     return summary
 
 
-def _bracket_with_sketch(df, targets, summary, accuracy):
-    delta = 4.0 / accuracy
-    aggs = []
-    for i, t in enumerate(targets):
-        lo_p, hi_p = max(0.0, t.prob - delta), min(1.0, t.prob + delta)
-        aggs.append(F.percentile_approx(t.column, [lo_p, hi_p], accuracy).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
-    for i, t in enumerate(targets):
-        lo, hi = row[f"b{i}"]
-        t.lo, t.hi = float(lo), float(hi)
+def _bracket_probs(hints: list[float], delta: float) -> list[float]:
+    """Probabilities just below and above each hint, clamped to [0, 1]."""
+    return sorted({min(1.0, max(0.0, p + d)) for p in hints for d in (-delta, delta)})
+
+
+def _sketch(df, targets, delta, accuracy):
+    """One quantile sketch per column, read at probabilities around its targets."""
+    grids = {}
+    for t in targets:
+        grids.setdefault(t.column, set()).add(t.prob)
+    grids = {c: _bracket_probs(sorted(ps), delta) for c, ps in grids.items()}
+    cols = list(grids)
+    row = df.agg(*[F.percentile_approx(c, grids[c], accuracy).alias(f"s{i}")
+                   for i, c in enumerate(cols)]).first()
+    return {c: (grids[c], row[f"s{i}"]) for i, c in enumerate(cols)}
 
 
 def _verify_brackets(df, targets, summary):
@@ -186,6 +211,7 @@ def interpolate(values: dict[int, float], n: int, p: float) -> float | None:
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], **kw) -> dict[str, dict]:
     """Per column: ``n``, ``min``, ``max`` and ``q`` mapping each p to its exact quantile."""
+    kw.setdefault("probs", {c: list(probs) for c in columns})
     stats = order_statistics(df, {c: quantile_ranks(probs) for c in columns}, **kw)
     for c in columns:
         s = stats[c]

@@ -13,6 +13,8 @@ trades), so no join is allowed to route a hot key's rows through one task:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def price_uses_log1p(prices: DataFrame, column: str = "stock_price") -> bool:
 def winsor_caps(df: DataFrame, column: str, fraction: float = WINSOR_FRACTION) -> tuple:
     """Sorted values x[k] and x[n-k-1], k = floor(fraction * n), over non-null values."""
     stats = order_statistics(df.select(nan_to_null(F.col(column).cast("double")).alias("v")),
-                             {"v": winsor_ranks(fraction)})["v"]
+                             {"v": winsor_ranks(fraction)}, probs={"v": [fraction, 1 - fraction]})["v"]
     n = stats["n"]
     if n == 0:
         return None, None, 0
@@ -53,15 +55,44 @@ def clamp(c, low, high):
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(low)), F.lit(high)))
 
 
+@dataclass(frozen=True)
+class IntegrationFit:
+    """Values fitted over the whole inputs before the star join runs."""
+
+    use_log1p: bool
+    low_cap: float | None
+    high_cap: float | None
+    broadcast_customers: bool
+    broadcast_stocks: bool
+    broadcast_days: bool
+    broadcast_prices: bool
+
+
+def fit_integration(trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,
+                    dim_date: DataFrame, clean_prices: DataFrame,
+                    max_rows: int = BROADCAST_MAX_ROWS) -> IntegrationFit:
+    """The price log scale, the trade-size caps and which sides are small enough to broadcast."""
+    low, high, _ = winsor_caps(trades, "average_trade_size")
+    return IntegrationFit(price_uses_log1p(clean_prices), low, high,
+                          dim_customer.count() <= max_rows, dim_stock.count() <= max_rows,
+                          dim_date.count() <= max_rows, clean_prices.count() <= max_rows)
+
+
+def _side(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
 def integrate_trades(trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,
-                     dim_date: DataFrame, clean_prices: DataFrame) -> DataFrame:
+                     dim_date: DataFrame, clean_prices: DataFrame,
+                     fit: IntegrationFit | None = None) -> DataFrame:
     """The 16-column integrated trade table.
 
     ``trades`` are typed trade rows (NaN already null). The log scale of the
-    price and the trade-size caps are fitted here over the whole inputs.
+    price and the trade-size caps are fitted over the whole inputs, unless a
+    fit of the same inputs is passed in.
     """
-    use_log1p = price_uses_log1p(clean_prices)
-    low, high, _ = winsor_caps(trades, "average_trade_size")
+    fit = fit or fit_integration(trades, dim_customer, dim_stock, dim_date, clean_prices)
+    use_log1p, low, high = fit.use_log1p, fit.low_cap, fit.high_cap
 
     customers = dim_customer.select("customer_id", F.col("account_type").alias("customer_account_type"))
     stocks = dim_stock.select("stock_ticker",
@@ -73,10 +104,10 @@ def integrate_trades(trades: DataFrame, dim_customer: DataFrame, dim_stock: Data
                                  F.col("stock_price").alias("clean_price"))
 
     joined = (trades
-              .join(broadcast_if_small(customers), "customer_id", "left")
-              .join(broadcast_if_small(stocks), "stock_ticker", "left")
-              .join(broadcast_if_small(days), "timestamp", "left")
-              .join(broadcast_if_small(prices), ["timestamp", "stock_ticker"], "left"))
+              .join(_side(customers, fit.broadcast_customers), "customer_id", "left")
+              .join(_side(stocks, fit.broadcast_stocks), "stock_ticker", "left")
+              .join(_side(days, fit.broadcast_days), "timestamp", "left")
+              .join(_side(prices, fit.broadcast_prices), ["timestamp", "stock_ticker"], "left"))
     p = F.col("clean_price")
     return joined.select(
         "transaction_id", "timestamp", "customer_id", "stock_ticker", "transaction_type", "quantity",
@@ -89,18 +120,23 @@ def integrate_trades(trades: DataFrame, dim_customer: DataFrame, dim_stock: Data
 
 
 def integrate_wide(raw_trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,
-                   dim_date: DataFrame, clean_prices: DataFrame) -> DataFrame:
+                   dim_date: DataFrame, clean_prices: DataFrame,
+                   fit: IntegrationFit | None = None) -> DataFrame:
     """The 28-column wide table: every dimension column and the cleaned raw price.
 
     Values are kept as stored: no log, no caps and no NaN change.
     """
+    if fit is None:
+        small = [df.count() <= BROADCAST_MAX_ROWS for df in (dim_customer, dim_stock, dim_date, clean_prices)]
+    else:
+        small = [fit.broadcast_customers, fit.broadcast_stocks, fit.broadcast_days, fit.broadcast_prices]
     days = dim_date.withColumn("timestamp", F.col("date"))
     prices = clean_prices.select(F.col("date").alias("timestamp"), "stock_ticker", "stock_price")
     joined = (raw_trades
-              .join(broadcast_if_small(dim_customer), "customer_id", "left")
-              .join(broadcast_if_small(dim_stock), "stock_ticker", "left")
-              .join(broadcast_if_small(days), "timestamp", "left")
-              .join(broadcast_if_small(prices), ["timestamp", "stock_ticker"], "left"))
+              .join(_side(dim_customer, small[0]), "customer_id", "left")
+              .join(_side(dim_stock, small[1]), "stock_ticker", "left")
+              .join(_side(days, small[2]), "timestamp", "left")
+              .join(_side(prices, small[3]), ["timestamp", "stock_ticker"], "left"))
     return joined.select(*WIDE_COLUMNS)
 
 

@@ -104,12 +104,16 @@ class TradePipeline:
 
     @cached_property
     def final(self) -> DataFrame:
+        """Encoded batch rows plus the stream sink's rows, sorted by transaction_id."""
         streamed = self.consume()
         cols = encoded_columns(self.codebook)
         final = self.encoded_batch.select(*cols).unionByName(streamed.select(*cols)).orderBy("transaction_id")
-        table = self.stage("final_table", final)
-        self.database.replace(table, "final_stocks")
-        return table
+        return self.stage("final_table", final)
+
+    def publish_final(self) -> DataFrame:
+        """The final table, also replacing ``final_stocks`` in the database."""
+        self.database.replace(self.final, "final_stocks")
+        return self.final
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -152,8 +156,8 @@ def encode_batch_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch rows plus every streamed record, encoded, sorted by transaction_id."""
-    return TradePipeline(spark, data_dir).final
+    """Batch rows plus every streamed record, encoded, sorted by transaction_id; published to the database."""
+    return TradePipeline(spark, data_dir).publish_final()
 
 
 def decode_final_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ being read with guessed types.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +39,29 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
             f"(missing {missing}, unexpected {extra}, retyped {retyped})")
 
 
+_CHECKED: set[tuple] = set()
+
+
+def _stamp(path: str) -> tuple | None:
+    local = path.removeprefix("file:")
+    if "://" in local or not os.path.exists(local):
+        return None
+    st = os.stat(local)
+    return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
-    """Read Parquet under ``schema`` after checking the file footer agrees."""
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    """Read Parquet under ``schema`` after checking the file footer agrees.
+
+    A local file whose size and modification time were already checked in
+    this process is not checked again.
+    """
+    stamp = _stamp(path)
+    key = (stamp, schema.json())
+    if stamp is None or key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, name)
+        if stamp is not None:
+            _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
