@@ -24,7 +24,7 @@ from tradelens.operators.encoding import (build_codebook, decode_table, encode_p
                                           encode_table, encoded_columns, first_seen_codebook,
                                           load_codebook, save_codebook)
 from tradelens.operators.reshape import conform_schema
-from tradelens.operators.sampling import HOLDOUT_RANK_SQL, overlap_ids, split_holdout
+from tradelens.operators.sampling import HOLDOUT_RANK_SQL, label_holdout, overlap_ids
 from tradelens.plans import analytics as A
 from tradelens.plans import marts as M
 from tradelens.plans.sql import over_base
@@ -57,8 +57,16 @@ class TradePipeline:
         return self._database or Database(self.spark, embedded_url(self.run_dir))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the run's table ``name`` and read it back."""
+        """Write ``df`` as the run's table ``name`` and read it back.
+
+        A frame with fewer partitions than the session has cores is spread
+        first, so the stages that read the table run in parallel; a large
+        frame is written as it is.
+        """
         path = f"{self.run_dir}/{name}"
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -68,8 +76,13 @@ class TradePipeline:
 
     @cached_property
     def parts(self) -> tuple[DataFrame, DataFrame]:
-        holdout, batch = split_holdout(self.integrated, HOLDOUT_FRACTION, SPLIT_SEED)
-        return self.stage("stream_part", holdout), self.stage("batch_part", batch)
+        """The stream holdout and the batch part, labelled in one pass and written once."""
+        path = f"{self.run_dir}/split"
+        labeled = label_holdout(self.integrated, HOLDOUT_FRACTION, SPLIT_SEED, "part")
+        labeled.write.mode("overwrite").partitionBy("part").parquet(path)
+        schema = self.integrated.schema
+        return (self.spark.read.schema(schema).parquet(f"{path}/part=stream"),
+                self.spark.read.schema(schema).parquet(f"{path}/part=batch"))
 
     @property
     def stream_part(self) -> DataFrame:
