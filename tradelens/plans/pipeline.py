@@ -56,14 +56,18 @@ class TradePipeline:
     def database(self) -> Database:
         return self._database or Database(self.spark, embedded_url(self.run_dir))
 
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
+    def stage(self, name: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the run's table ``name`` and read it back.
 
         A frame with fewer partitions than the session has cores is spread
         first, so the stages that read the table run in parallel; a large
-        frame is written as it is.
+        frame is written as it is. With ``order`` the table is written sorted
+        (range partitioned, so its files are in order) and read back sorted.
         """
         path = f"{self.run_dir}/{name}"
+        if order:
+            df.orderBy(*order).write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path).orderBy(*order)
         cores = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
@@ -120,8 +124,8 @@ class TradePipeline:
         """Encoded batch rows plus the stream sink's rows, sorted by transaction_id."""
         streamed = self.consume()
         cols = encoded_columns(self.codebook)
-        final = self.encoded_batch.select(*cols).unionByName(streamed.select(*cols)).orderBy("transaction_id")
-        return self.stage("final_table", final)
+        final = self.encoded_batch.select(*cols).unionByName(streamed.select(*cols))
+        return self.stage("final_table", final, order=["transaction_id"])
 
     def publish_final(self) -> DataFrame:
         """The final table, also replacing ``final_stocks`` in the database."""
