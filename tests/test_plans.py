@@ -22,6 +22,19 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def assert_no_rows_to_one_partition(text: str) -> None:
+    """A single-partition exchange may only move partial aggregates, never raw rows."""
+    tree = text.split("\n\n")[0].splitlines()
+    details = text.split("\n\n")
+    for i, line in enumerate(tree):
+        if "Exchange (" not in line:
+            continue
+        node = line.split("Exchange (")[1].split(")")[0]
+        block = [b for b in details if b.startswith(f"({node}) Exchange")]
+        if block and "SinglePartition" in block[0]:
+            assert "HashAggregate" in tree[i + 1], f"rows sent to one partition below line: {line}"
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     return Workload(spark, os.path.join(data_root, "sf0.001"))
@@ -46,7 +59,7 @@ def test_reports_stay_in_the_jvm_and_spread(tables, build):
     text = plan_text(build(tables))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert python_node not in text
-    assert "SinglePartition" not in text
+    assert_no_rows_to_one_partition(text)
 
 
 def test_filters_and_columns_reach_the_scan(tables):
