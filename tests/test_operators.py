@@ -202,6 +202,15 @@ def test_split_is_exact_and_independent_of_partitioning(spark, n, partitions):
     assert sorted(r.transaction_id for r in again.collect()) == picked
 
 
+def test_split_refines_a_large_cut_bucket(spark):
+    from tradelens.operators.sampling import label_holdout
+    df = spark.range(20_000).select(F.col("id").alias("transaction_id"))
+    coarse = label_holdout(df, 0.05, 42, "part")
+    fine = label_holdout(df, 0.05, 42, "part", max_rank_rows=3)
+    pick = lambda x: sorted(r.transaction_id for r in x.where("part = 'stream'").collect())
+    assert pick(coarse) == pick(fine) and len(pick(fine)) == 1000
+
+
 def test_sample_is_reproducible(spark):
     df = spark.range(1000).withColumnRenamed("id", "x")
     a = sorted(r.x for r in sample_rows(df.repartition(3), 10, 42).collect())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.exprs import bool_text, flag_to_int
-from tradelens.operators.integrate import broadcast_if_small
+from tradelens.operators.integrate import BROADCAST_MAX_ROWS
 from tradelens.schemas import (CODEBOOK, DAY_COLUMN, FIRST_SEEN_COLUMNS, FLAG_COLUMNS, INTEGRATED,
                                INTEGRATED_COLUMNS, LABEL_COLUMNS, WEEKDAYS)
 
@@ -55,18 +55,24 @@ def day_columns(book: DataFrame) -> list[tuple[str, str]]:
     return sorted(((r["original_value"], r["encoded_column"]) for r in rows), key=lambda x: x[1])
 
 
-def _lookup(book: DataFrame, column: str) -> DataFrame:
-    return broadcast_if_small(
-        book.where(F.col("column_name") == column)
-        .select(F.col("original_value").alias(f"_v_{column}"), F.col("encoded_value").alias(f"_c_{column}")))
+def _book_is_small(book: DataFrame) -> bool:
+    """One size check for every lookup cut from the book."""
+    return book.count() <= BROADCAST_MAX_ROWS
+
+
+def _lookup(book: DataFrame, column: str, small: bool) -> DataFrame:
+    lookup = (book.where(F.col("column_name") == column)
+              .select(F.col("original_value").alias(f"_v_{column}"), F.col("encoded_value").alias(f"_c_{column}")))
+    return F.broadcast(lookup) if small else lookup
 
 
 def encode_table(df: DataFrame, book: DataFrame, unseen_code: int = UNSEEN_CODE) -> DataFrame:
     """Integrated rows to codes: labels to ints (unseen -1, null stays null), flags to 0/1,
     day name to one 0/1 column per weekday in the book."""
     out = df
+    small = _book_is_small(book)
     for c in LABEL_COLUMNS:
-        out = out.join(_lookup(book, c), F.col(c) == F.col(f"_v_{c}"), "left")
+        out = out.join(_lookup(book, c, small), F.col(c) == F.col(f"_v_{c}"), "left")
     days = day_columns(book)
     encoded = {}
     for c in LABEL_COLUMNS:
@@ -92,11 +98,11 @@ def encoded_columns(book: DataFrame) -> list[str]:
 def decode_table(encoded: DataFrame, book: DataFrame) -> DataFrame:
     """Codes back to labels (unknown codes give null), day flags to a day name, 0/1 to booleans."""
     out = encoded
+    small = _book_is_small(book)
     for c in LABEL_COLUMNS:
-        lookup = broadcast_if_small(
-            book.where(F.col("column_name") == c)
-            .select(F.col("encoded_value").alias(f"_k_{c}"), F.col("original_value").alias(f"_l_{c}")))
-        out = out.join(lookup, F.col(c) == F.col(f"_k_{c}"), "left")
+        lookup = (book.where(F.col("column_name") == c)
+                  .select(F.col("encoded_value").alias(f"_k_{c}"), F.col("original_value").alias(f"_l_{c}")))
+        out = out.join(F.broadcast(lookup) if small else lookup, F.col(c) == F.col(f"_k_{c}"), "left")
     flags = {flag: day for day, flag in day_columns(book)}
     ordered = [(day, f"{DAY_PREFIX}{day}") for day in WEEKDAYS if f"{DAY_PREFIX}{day}" in flags]
     ordered += sorted((day, flag) for flag, day in flags.items() if day not in WEEKDAYS)
@@ -129,10 +135,9 @@ def first_seen_codebook(integrated: DataFrame, columns: list[str] = FIRST_SEEN_C
 def encode_passthrough(records: DataFrame, book: DataFrame, columns: list[str] = FIRST_SEEN_COLUMNS) -> DataFrame:
     """Book values replaced by their code as text; values the book lacks kept as text; null stays null."""
     out = records
+    small = _book_is_small(book)
     for c in columns:
-        lookup = broadcast_if_small(
-            book.where(F.col("column_name") == c)
-            .select(F.col("original_value").alias(f"_v_{c}"), F.col("encoded_value").alias(f"_c_{c}")))
+        lookup = _lookup(book, c, small)
         text = bool_text(F.col(c)) if c in FLAG_COLUMNS else F.col(c)
         out = out.withColumn(f"_t_{c}", text).join(lookup, F.col(f"_t_{c}") == F.col(f"_v_{c}"), "left")
     cols = []
@@ -145,9 +150,10 @@ def encode_passthrough(records: DataFrame, book: DataFrame, columns: list[str] =
 
 
 def save_codebook(book: DataFrame, path: str) -> None:
-    """Write the master book and one lookup folder per encoded column."""
+    """Write the master book, then one lookup folder per encoded column cut from it."""
     book.write.mode("overwrite").parquet(f"{path}/master")
-    book.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/lookups")
+    master = book.sparkSession.read.schema(CODEBOOK).parquet(f"{path}/master")
+    master.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/lookups")
 
 
 def load_codebook(spark, path: str) -> DataFrame:

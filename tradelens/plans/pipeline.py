@@ -269,9 +269,13 @@ def label_encode_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def encode_passthrough_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records encoded with first-seen codes; values the book lacks pass through as text."""
+    """Topic records encoded with first-seen codes; values the book lacks pass through as text.
+
+    The book is checkpointed once, so the lookups cut from it do not rerun the star join.
+    """
     w = Workload(spark, data_dir)
-    return encode_passthrough(w.records, first_seen_codebook(w.integrated))
+    book = first_seen_codebook(w.integrated).checkpoint(eager=True)
+    return encode_passthrough(w.records, book)
 
 
 def stream_only_table(pipeline: TradePipeline) -> DataFrame:
