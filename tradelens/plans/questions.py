@@ -7,7 +7,7 @@ defaults give the standard reading, and other readings are parameters
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.exprs import weekday_rank
@@ -21,7 +21,7 @@ ALL = "All"
 
 def q_sector_last_month(sector_trend: DataFrame, sector: str = "Technology") -> DataFrame:
     """A sector's quantity in the calendar month before the month of the latest date."""
-    latest = F.max("date").over(Window.partitionBy())
+    latest = sector_trend.select(F.max("date")).scalar()
     start = F.trunc(F.add_months(latest, -1), "month")
     end = F.trunc(latest, "month")
     rows = (sector_trend.select("date", "sector", "total_volume", start.alias("p0"), end.alias("p1"))
