@@ -155,6 +155,25 @@ def test_encode_unseen_null_and_day_rules_then_decode(spark):
     assert unknown.stock_ticker is None and unknown.day_name is None
 
 
+def test_estimate_then_ffill_same_with_and_without_broadcast(spark):
+    wide = spark.createDataFrame([(D(2024, 1, 2), None, 4.0), (D(2024, 1, 3), None, None),
+                                  (D(2024, 1, 4), 7.0, float("nan"))],
+                                 "date date, X double, Y double")
+    t = trades_frame(spark, [(1, D(2024, 1, 2), 1, "X", "BUY", 2, 1.0, 20.0),
+                             (2, D(2024, 1, 3), 1, "Y", "BUY", 0, 1.0, 9.0),
+                             (3, D(2024, 1, 9), 1, "X", "SELL", 1, 1.0, 3.0),
+                             (4, D(2024, 1, 2), 1, None, "BUY", 1, 1.0, 3.0)])
+
+    def rows(max_rows):
+        out = P.estimate_then_ffill(wide, t, max_rows=max_rows).collect()
+        return sorted((r.date.day, r.stock_ticker, r.stock_price, r.source) for r in out)
+
+    expected = [(2, "X", 10.0, "estimate"), (2, "Y", 4.0, "sheet"), (3, "X", 10.0, "forward_fill"),
+                (3, "Y", 4.0, "forward_fill"), (4, "X", 7.0, "sheet"), (4, "Y", 4.0, "forward_fill")]
+    assert rows(1_000) == expected
+    assert rows(0) == expected
+
+
 def _dims(spark):
     customers = spark.createDataFrame([(1, 1, "Retail", 10.0)], DIM_CUSTOMER)
     stocks = spark.createDataFrame([(1, "STK001", "Co", "High", "Energy", "Oil")], DIM_STOCK)

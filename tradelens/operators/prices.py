@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.exprs import nan_to_null
+from tradelens.operators.integrate import BROADCAST_MAX_ROWS
 
 
 def unpivot_prices(wide: DataFrame, date_col: str = "date") -> DataFrame:
@@ -56,18 +57,23 @@ def estimate_price(trades: DataFrame) -> DataFrame:
                     "trade_count"))
 
 
-def estimate_then_ffill(wide: DataFrame, trades: DataFrame) -> DataFrame:
+def estimate_then_ffill(wide: DataFrame, trades: DataFrame,
+                        max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Sheet price, else the trade estimate of that day, else the last earlier price.
 
-    ``source`` tells which step set the price. The estimates are one row per
-    day and ticker, bounded by the sheet's size, so they are broadcast.
+    ``source`` tells which step set the price. The estimates are cut to the
+    sheet's (day, ticker) cells, so one row count of the sheet bounds both
+    joins: under ``max_rows`` they broadcast, above it they shuffle on
+    (date, ticker).
     """
     sheet = unpivot_prices(wide)
     est = (estimate_price(trades)
            .where(F.col("stock_ticker").isNotNull() & F.col("estimated_price").isNotNull())
            .select(F.col("timestamp").alias("date"), "stock_ticker", "estimated_price"))
-    est = est.join(F.broadcast(sheet.select("date", "stock_ticker")), ["date", "stock_ticker"], "left_semi")
-    first = (sheet.join(F.broadcast(est), ["date", "stock_ticker"], "left")
+    small = sheet.count() <= max_rows
+    cells = sheet.select("date", "stock_ticker")
+    est = est.join(F.broadcast(cells) if small else cells, ["date", "stock_ticker"], "left_semi")
+    first = (sheet.join(F.broadcast(est) if small else est, ["date", "stock_ticker"], "left")
              .select("date", "stock_ticker",
                      F.coalesce("stock_price", "estimated_price").alias("stock_price"),
                      F.when(F.col("stock_price").isNotNull(), F.lit("sheet"))
