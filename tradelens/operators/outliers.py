@@ -117,7 +117,9 @@ def iqr_by_ticker(prices: DataFrame, scale: str = "raw", gate_pct: float = GATE_
          .select("stock_ticker", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")))
     q = q.withColumns({"lf": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "uf": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    counts = (prices.join(F.broadcast(q.select("stock_ticker", "lf", "uf")), "stock_ticker")
+    # One fence row per ticker; adaptive execution broadcasts it when its
+    # measured size is under the session's broadcast threshold.
+    counts = (prices.join(q.select("stock_ticker", "lf", "uf"), "stock_ticker")
               .groupBy("stock_ticker")
               .agg(F.count_if((p < F.col("lf")) | (p > F.col("uf"))).alias("outlier_count")))
     out = (q.join(counts, "stock_ticker", "left")
