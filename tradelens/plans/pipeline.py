@@ -14,6 +14,7 @@ later stages from recomputing earlier ones.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ from tradelens.streaming.messages import (parse_trade_messages, publish_messages
 
 HOLDOUT_FRACTION = 0.05
 SPLIT_SEED = 42
+MART_THREADS = 4
 
 
 class TradePipeline:
@@ -140,10 +142,16 @@ class TradePipeline:
         """Write every dashboard mart from the decoded final table, then the catalog."""
         run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         decoded = self.stage("decoded_final", self.decoded)
-        rows = []
-        for name, (build, description) in M.DASHBOARD_MARTS.items():
+
+        def publish(item):
+            name, (build, description) = item
             table = self.stage(f"marts/{name}", build(decoded))
-            rows.append((name, table.count(), description, run_time))
+            return name, table.count(), description, run_time
+
+        # The marts are independent small aggregates; submitting them from a
+        # few threads lets the scheduler run their jobs side by side.
+        with ThreadPoolExecutor(max_workers=MART_THREADS) as pool:
+            rows = list(pool.map(publish, M.DASHBOARD_MARTS.items()))
         catalog = self.spark.createDataFrame(
             rows, "table_name string, row_count bigint, description string, created_at timestamp")
         return self.stage("marts/mart_catalog", catalog)
