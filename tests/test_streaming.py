@@ -12,7 +12,10 @@ import os
 from pyspark.sql import functions as F
 
 from tradelens.operators.encoding import build_codebook, decode_table, encode_table, encoded_columns
-from tradelens.plans.pipeline import TradePipeline
+from tradelens.plans import analytics as A
+from tradelens.plans import marts as M
+from tradelens.plans.pipeline import (DECODED_RESULTS, TradePipeline, mart_decoded_results,
+                                      run_trade_analytics)
 from tradelens.schemas import INTEGRATED, INTEGRATED_COLUMNS, TRADE_MESSAGES
 from tradelens.streaming.consume import drain_to_files, file_topic, read_sink
 from tradelens.streaming.messages import parse_trade_messages, records_as_trades
@@ -101,3 +104,38 @@ def test_pipeline_final_holds_batch_plus_every_record(spark, data_root, scratch)
         {c: F.coalesce(F.col(c), F.lit(False)) for c in ["is_weekend", "is_holiday"]})
     assert decoded_batch.exceptAll(expected).count() == 0
     assert expected.exceptAll(decoded_batch).count() == 0
+
+
+def _rounded(df):
+    return df.select(*[F.round(F.col(f"`{f.name}`"), 6).alias(f.name) if f.dataType.typeName() == "double"
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def _same_rows(got, expected):
+    got, expected = _rounded(got), _rounded(expected)
+    return got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_published_tables_equal_their_queries_on_the_decoded_table(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    pipeline = TradePipeline(spark, folder, run_dir=os.path.join(scratch, "run"))
+    decoded = pipeline.decoded
+
+    catalog = {r.table_name: r.row_count for r in pipeline.publish_marts().collect()}
+    assert set(catalog) == set(M.DASHBOARD_MARTS)
+    for name, (build, _) in M.DASHBOARD_MARTS.items():
+        expected = build(decoded)
+        assert catalog[name] == expected.count()
+        assert _same_rows(spark.read.parquet(f"{pipeline.run_dir}/marts/{name}"), expected), name
+
+    analytics = {r.table_name: (r.query_name, r.row_count) for r in run_trade_analytics(pipeline).collect()}
+    assert set(analytics) == set(A.ANALYTICS)
+    for name, query in A.ANALYTICS.items():
+        expected = query(decoded)
+        assert analytics[name] == (query.__name__, expected.count())
+        assert _same_rows(spark.read.parquet(f"{pipeline.run_dir}/analytics/{name}"), expected), name
+
+    long = mart_decoded_results(pipeline)
+    per_result = {r.result_name: r["count"] for r in long.groupBy("result_name").count().collect()}
+    expected = {name: query(decoded).count() for name, (query, _) in DECODED_RESULTS.items()}
+    assert per_result == {name: n for name, n in expected.items() if n}

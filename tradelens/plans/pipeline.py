@@ -40,7 +40,7 @@ from tradelens.streaming.messages import (parse_trade_messages, publish_messages
 
 HOLDOUT_FRACTION = 0.05
 SPLIT_SEED = 42
-MART_THREADS = 4
+STAGE_THREADS = 4
 
 
 class TradePipeline:
@@ -76,6 +76,17 @@ class TradePipeline:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Stage independent frames, submitting their jobs from a few threads.
+
+        Small aggregates each leave most of the cluster idle; submitted side
+        by side, the scheduler runs their tasks together. Returns the tables
+        read back, by name.
+        """
+        with ThreadPoolExecutor(max_workers=STAGE_THREADS) as pool:
+            staged = pool.map(lambda item: self.stage(*item), frames.items())
+            return dict(zip(frames, staged))
+
     @cached_property
     def integrated(self) -> DataFrame:
         return self.stage("integrated", self.tables.integrated)
@@ -142,16 +153,10 @@ class TradePipeline:
         """Write every dashboard mart from the decoded final table, then the catalog."""
         run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         decoded = self.stage("decoded_final", self.decoded)
-
-        def publish(item):
-            name, (build, description) = item
-            table = self.stage(f"marts/{name}", build(decoded))
-            return name, table.count(), description, run_time
-
-        # The marts are independent small aggregates; submitting them from a
-        # few threads lets the scheduler run their jobs side by side.
-        with ThreadPoolExecutor(max_workers=MART_THREADS) as pool:
-            rows = list(pool.map(publish, M.DASHBOARD_MARTS.items()))
+        tables = self.stage_many({f"marts/{name}": build(decoded)
+                                  for name, (build, _) in M.DASHBOARD_MARTS.items()})
+        rows = [(name, tables[f"marts/{name}"].count(), description, run_time)
+                for name, (_, description) in M.DASHBOARD_MARTS.items()]
         catalog = self.spark.createDataFrame(
             rows, "table_name string, row_count bigint, description string, created_at timestamp")
         return self.stage("marts/mart_catalog", catalog)
@@ -201,10 +206,8 @@ def run_trade_analytics(pipeline: TradePipeline) -> DataFrame:
     Returns one row per result table with its row count.
     """
     decoded = pipeline.stage("decoded_final", pipeline.decoded)
-    rows = []
-    for name, query in A.ANALYTICS.items():
-        table = pipeline.stage(f"analytics/{name}", query(decoded))
-        rows.append((name, query.__name__, table.count()))
+    tables = pipeline.stage_many({f"analytics/{name}": query(decoded) for name, query in A.ANALYTICS.items()})
+    rows = [(name, query.__name__, tables[f"analytics/{name}"].count()) for name, query in A.ANALYTICS.items()]
     return pipeline.spark.createDataFrame(rows, "table_name string, query_name string, row_count bigint")
 
 
@@ -233,9 +236,11 @@ def mart_decoded_results(pipeline: TradePipeline) -> DataFrame:
     measure name and value.
     """
     decoded = pipeline.stage("decoded_final", pipeline.decoded)
+    results = pipeline.stage_many({f"decoded_results/{name}": query(decoded)
+                                   for name, (query, _) in DECODED_RESULTS.items()})
     out = None
-    for name, (query, keys) in DECODED_RESULTS.items():
-        result = pipeline.stage(f"decoded_results/{name}", query(decoded))
+    for name, (_, keys) in DECODED_RESULTS.items():
+        result = results[f"decoded_results/{name}"]
         measure = [c for c in result.columns if c not in keys][0]
         long = result.select(
             F.lit(name).alias("result_name"),
