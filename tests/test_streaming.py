@@ -1,4 +1,5 @@
-"""Stream consumption: exactly once across restarts, empty topics, and one encoder for both paths.
+"""Stream consumption: exactly once across restarts, empty topics, and one encoder for both paths;
+the tables published from the final table equal their queries.
 
 The topic rows below are made up for the tests.
 """
