@@ -61,18 +61,20 @@ class TradePipeline:
     def stage(self, name: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the run's table ``name`` and read it back.
 
-        A frame with fewer partitions than the session has cores is spread
-        first, so the stages that read the table run in parallel; a large
-        frame is written as it is. With ``order`` the table is written sorted
-        (range partitioned, so its files are in order) and read back sorted.
+        A frame read from fewer files than the session has cores (a small
+        input, or a few large files) is spread over the cores first, so the
+        stages that read the table run in parallel; a frame over many files
+        is written as its plan partitions it. The choice comes from the
+        plan's file listing, so no part of the plan runs twice. With
+        ``order`` the table is written sorted (range partitioned, so its
+        files are in order) and read back sorted.
         """
         path = f"{self.run_dir}/{name}"
         if order:
             df.orderBy(*order).write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path).orderBy(*order)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        if len(df.inputFiles()) < self.spark.sparkContext.defaultParallelism:
+            df = df.repartition(self.spark.sparkContext.defaultParallelism)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
