@@ -15,6 +15,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.staging import TOKENIZER_DIR, read_table, ship_code
+from tradelens.llm.staging import TOKENIZER_DIR, read_table, prepare_workers
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces that the rank files' tokenizer encodes separately.
@@ -85,7 +86,7 @@ class BpeColumns:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str):
-        ship_code()
+        prepare_workers()
         with open(rank_file, "rb") as file:
             self.ranks = spark.sparkContext.broadcast(file.read())
 
@@ -109,6 +110,20 @@ class BpeColumns:
             return pd.Series([b"" if x is None else bpe.decode(x.tolist()) for x in lists], dtype=object)
         return decode(ids)
 
+    def digests(self, text: Column) -> Column:
+        """Count and digest of a text's ids, and digest of what they decode to, without keeping either."""
+        ranks = self.ranks
+
+        @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def digest(texts: pd.Series) -> pd.DataFrame:
+            bpe, rows = _encoder(ranks.value), []
+            for text in texts:
+                ids = bpe.encode(text or "")
+                rows.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             sha256(bpe.decode(ids)).hexdigest()))
+            return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return digest(text)
+
 
 def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` for each row of ``docs (doc_id, text)``.
@@ -118,11 +133,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     ignored; repeated rows and rows without ``doc_id`` are encoded like others.
     """
     columns = BpeColumns(docs.sparkSession, rank_file or os.path.join(TOKENIZER_DIR, RANK_FILE))
-    encoded = docs.select("doc_id", columns.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", columns.digests(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

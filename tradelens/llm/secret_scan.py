@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.automaton import compile_rules, parse, reverse
-from tradelens.llm.staging import read_table, ship_code
+from tradelens.llm.staging import read_table, prepare_workers
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def _scanner(rules: tuple[Rule, ...]) -> Scanner:
 
 def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Spans of secrets as an array of ``(kind, start, end)``; null texts have none."""
-    ship_code()
+    prepare_workers()
 
     @F.pandas_udf(SPANS)
     def find(texts: pd.Series) -> pd.Series:
@@ -127,7 +127,7 @@ def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 def mask_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """The text with every secret replaced by its kind in brackets; null stays null."""
-    ship_code()
+    prepare_workers()
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:

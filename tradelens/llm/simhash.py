@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.staging import read_table, ship_code, stage
+from tradelens.llm.staging import read_table, prepare_workers, stage
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -56,7 +56,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Fingerprints as signed longs (Spark has no unsigned type)."""
-    ship_code()
+    prepare_workers()
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)

@@ -19,6 +19,9 @@ from tradelens.session import run_folder
 #: Vocabularies of public tokenizers; the folder is a parameter of every job.
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
+#: Rows in a batch for Python, at most; the session's own setting counts where it is smaller.
+BATCH_ROWS = 500
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in a new folder of the shared storage."""
@@ -32,13 +35,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def ship_code() -> None:
-    """Send this library to the executors, once per application.
+def prepare_workers() -> None:
+    """Make the session ready for Python functions over texts; to be called before one is made.
 
-    Python functions in a plan refer to the library's modules; executors need
-    not have it installed. To be called before such a function is made.
+    The functions refer to the library's modules, which are sent to the
+    executors once per application, as they need not have it installed. Texts
+    go to Python in small batches, because a batch of Spark's usual size can
+    hold gigabytes.
     """
-    context = SparkSession.active().sparkContext
+    spark = SparkSession.active()
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    context = spark.sparkContext
     if context.applicationId in _SHIPPED:
         return
     root = Path(tradelens.__file__).parent

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradelens.llm.shared_files import create, open_input
-from tradelens.llm.staging import TOKENIZER_DIR, read_table, ship_code, stage
+from tradelens.llm.staging import TOKENIZER_DIR, read_table, prepare_workers, stage
 from tradelens.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -166,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
         tokenizer = spark.sparkContext.broadcast(file.read())
     end = np.array([END_ID], dtype="<u4").tobytes()
 
-    ship_code()
+    prepare_workers()
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo, writer, path, place = _memo(tokenizer.value), None, "", 0
@@ -195,7 +195,7 @@ def read_token_files(files: DataFrame, wanted: set[int] | None = None) -> DataFr
 
     ``start`` counts the ids of all documents before it, ``ids`` is binary.
     """
-    ship_code()
+    prepare_workers()
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.staging import read_table, ship_code
+from tradelens.llm.staging import read_table, prepare_workers
 
 #: Labelled documents of each class that the model is fitted on, at most. Scoring covers every document.
 TRAINING_DOCS = 2500
@@ -144,7 +144,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS
 
 def toxicity(text: Column, model: Broadcast) -> Column:
     """The document's score and its sentences that offend; null and empty texts score zero."""
-    ship_code()
+    prepare_workers()
 
     @F.pandas_udf(RESULT)
     def score(texts: pd.Series) -> pd.DataFrame:

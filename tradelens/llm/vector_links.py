@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.staging import read_table, ship_code, stage
+from tradelens.llm.staging import read_table, prepare_workers, stage
 
 MIN_COSINE = 0.93
 #: An odd number, so that each cell receives copies from equally many others.
@@ -96,7 +96,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, n_pivots: i
     that repeat a ``vec_id`` count as vectors of their own; rows without
     ``vec_id`` are returned without links. Other columns are ignored.
     """
-    ship_code()
+    prepare_workers()
     spark = vectors.sparkSession
     part = lambda check: lambda x: check(x.cast("double"))
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull()

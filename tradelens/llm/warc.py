@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.shared_files import create, open_input
-from tradelens.llm.staging import read_table, ship_code, stage
+from tradelens.llm.staging import read_table, prepare_workers, stage
 from tradelens.session import run_folder
 
 #: Payloads from this size on are stored once; later copies refer to the first.
@@ -128,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``html`` is an empty payload. Rows that repeat a ``page_id`` are each
     written; a page without an id gets a response of its own, without number.
     """
-    ship_code()
+    prepare_workers()
     digested = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", F.sha2("html", 256))
     repeated = stage(digested.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
@@ -170,7 +170,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
     Revisits have no payload, but its size and digest.
     """
-    ship_code()
+    prepare_workers()
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
