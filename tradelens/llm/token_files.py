@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -35,7 +36,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Appended to every document.
 END_ID = 0
 #: Words whose ids a task remembers at once.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 #: Ids handed from a reading task to Spark at once, in bytes.
 READ_BATCH = 16 << 20
 
@@ -46,47 +47,64 @@ HAS_CHECKSUMS = 0x80
 #: Documents of a file: id (the smallest value where it is null) and first id's place in the file.
 LISTED = np.dtype([("doc_id", "<i8"), ("start", "<i8")])
 NO_ID = np.iinfo(np.int64).min
+#: Byte-level vocabularies write bytes as letters: printable ones as they are, the others from code point 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
 
 
 class WordMemo:
     """The tokenizer library's ids for whole texts, asking it once per word.
 
-    A space after anything but white space starts a new piece in byte-level
-    BPE, and so does punctuation after a letter. The ids of the parts between
-    such places don't depend on their surroundings. Texts with white space
-    before a space go to the library whole.
+    A space or line break after anything but white space starts a new piece in
+    byte-level BPE, and so does punctuation after a letter. The ids of the
+    parts between such places don't depend on their surroundings. Texts with
+    other runs of white space go to the library whole.
     """
 
-    MIXED_SPACE = re.compile(r"\s ")
+    MIXED_SPACE = re.compile(r"\s[ \n]")
     MARKS = ".,;:!?"
 
     def __init__(self, tokenizer_json: str, limit: int = MEMO_WORDS):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
+        self.merge = self.tokenizer.model.tokenize
+        self.line_break = self.ask("\n")
         self.known: dict[str, bytes] = {}
+        self.ends: dict[str, bytes] = {}
 
     def ask(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def word(self, word: str) -> bytes:
-        """Ids of ``word`` with a space before it."""
+        """Ids of ``word`` with a space before it, or as it is if it begins with a line break."""
         core = word.rstrip(self.MARKS)
-        if core != word and core.isalpha():
-            return (self.known.get(core) or self.word(core)) + self.marks(word[len(core):])
+        letters = core.removeprefix("\n")
+        if not letters.isalpha():
+            ids = self.ask(word if word[:1] == "\n" else " " + word)
+        elif core != word:
+            marks = word[len(core):]
+            return (self.known.get(core) or self.word(core)) + (self.ends.get(marks) or self.end(marks))
+        else:  # one piece, so only the merges are left to do
+            piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            start = self.line_break if word[0] == "\n" else b""
+            ids = start + array("I", [t.id for t in self.merge(piece if start else SPACE_LETTER + piece)]).tobytes()
         if len(self.known) >= self.limit:
             self.known.clear()
-        ids = self.known[word] = self.ask(" " + word)
+        self.known[word] = ids
         return ids
 
-    @lru_cache(maxsize=1024)
-    def marks(self, marks: str) -> bytes:
-        return self.ask(marks)
+    def end(self, marks: str) -> bytes:
+        ids = self.ask(marks)
+        if len(marks) < 4:
+            self.ends[marks] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         if self.MIXED_SPACE.search(text):
             return self.ask(text)
-        first, *rest = text.split(" ")
+        first, *rest = text.replace("\n", " \n").split(" ")
         known, word = self.known.get, self.word
         return self.ask(first) + b"".join([known(w) or word(w) for w in rest])
 
