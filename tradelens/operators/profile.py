@@ -86,7 +86,7 @@ def skew_profile(df: DataFrame, columns: list[str] = TRADE_MEASURES) -> DataFram
     for c in columns:
         v = nan_to_null(F.col(c).cast("double"))
         n = F.count(v)
-        corrected = F.skewness(v) * F.sqrt(n * (n - 1)) / (n - 2)
+        corrected = F.skewness(v) * F.sqrt(n.cast("double") * (n - 1)) / (n - 2)
         skew = F.when((n >= 3) & (F.var_pop(v) > 0), corrected)
         entries.append(F.struct(F.lit(c).alias("column_name"), n.alias("n"), skew.alias("skewness")))
     rows = df.agg(F.array(*entries).alias("e")).select(F.inline("e"))

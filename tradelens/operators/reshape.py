@@ -67,7 +67,7 @@ def conform_schema(df: DataFrame, target: T.StructType = INTEGRATED) -> tuple[Da
     present = set(df.columns)
     missing = [f.name for f in target.fields if f.name not in present]
     if missing:
-        log.info("columns missing from the input, added as nulls: %s", ", ".join(missing))
+        log.warning("columns missing from the input, added as nulls: %s", ", ".join(missing))
     cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) if f.name in present
             else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
     return df.select(*cols), missing

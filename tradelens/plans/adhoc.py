@@ -43,7 +43,7 @@ def run_readonly_sql(spark: SparkSession, text: str) -> DataFrame:
     sql = clean_sql(text)
     if not sql or WRITES.match(sql):
         raise WriteRefused("only SELECT or WITH queries are run")
-    return spark.sql(f"SELECT * FROM ({sql}) AS caller_query")
+    return spark.sql(f"SELECT * FROM ({sql}\n) AS caller_query")
 
 
 EXAMPLE_SQL = """```sql

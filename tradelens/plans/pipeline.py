@@ -61,23 +61,29 @@ class TradePipeline:
     def stage(self, name: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the run's table ``name`` and read it back.
 
-        A frame read from fewer files than the session has cores (a small
-        input, or a few large files) is spread over the cores first, so the
-        stages that read the table run in parallel; a frame over many files
-        is written as its plan partitions it. The choice comes from the
-        plan's file listing, so no part of the plan runs twice. With
-        ``order`` the table is written sorted (range partitioned, so its
-        files are in order) and read back sorted.
+        The frame is written as its plan partitions it. With ``order`` the
+        table is written sorted (range partitioned, so its files are in
+        order) and read back sorted.
         """
         path = f"{self.run_dir}/{name}"
         if order:
             df.orderBy(*order).write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path).orderBy(*order)
-        if len(df.inputFiles()) < self.spark.sparkContext.defaultParallelism:
-            df = df.repartition(self.spark.sparkContext.defaultParallelism)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a report in its own row order and read it back in that order.
+
+        Sorted frames are written to numbered files, each in order, so a row's
+        file and place in it say where it belongs.
+        """
+        path = f"{self.run_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return (self.spark.read.parquet(path)
+                .select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+                .orderBy("_file", "_row").drop("_file", "_row"))
+
     def stage_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage independent frames, submitting their jobs from a few threads.
 
@@ -86,7 +92,7 @@ class TradePipeline:
         read back, by name.
         """
         with ThreadPoolExecutor(max_workers=STAGE_THREADS) as pool:
-            staged = pool.map(lambda item: self.stage(*item), frames.items())
+            staged = pool.map(lambda item: self.publish(*item), frames.items())
             return dict(zip(frames, staged))
 
     @cached_property
@@ -153,7 +159,7 @@ class TradePipeline:
 
     def publish_marts(self, run_time: dt.datetime | None = None) -> DataFrame:
         """Write every dashboard mart from the decoded final table, then the catalog."""
-        run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        run_time = run_time or dt.datetime.now(dt.timezone.utc)
         decoded = self.stage("decoded_final", self.decoded)
         tables = self.stage_many({f"marts/{name}": build(decoded)
                                   for name, (build, _) in M.DASHBOARD_MARTS.items()})
@@ -263,7 +269,7 @@ def publish_trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = TradePipeline(spark, data_dir)
     messages = publish_messages(pipeline.stream_part)
     table = pipeline.stage("published_messages", messages)
-    table.select("value").write.mode("overwrite").text(f"{pipeline.run_dir}/published_text")
+    table.orderBy("seq").select("value").write.mode("overwrite").text(f"{pipeline.run_dir}/published_text")
     return table.orderBy("seq")
 
 
@@ -311,8 +317,7 @@ def stream_only_table(pipeline: TradePipeline) -> DataFrame:
     wide = streamed.withColumnsRenamed({"customer_account_type": "account_type",
                                         "stock_liquidity_tier": "liquidity_tier",
                                         "stock_sector": "sector", "stock_industry": "industry"})
-    wide = wide.withColumn("date", F.col("timestamp")) \
-        .withColumn("cumulative_portfolio_value", F.col("total_trade_amount"))
+    wide = wide.withColumn("date", F.col("timestamp"))
     types = {f.name: f.dataType for s in (TRADES, DIM_CUSTOMER, DIM_STOCK, DIM_DATE) for f in s.fields}
     types["stock_price"] = T.DoubleType()
     text = {"stock_ticker", "transaction_type", "account_type", "day_name", "liquidity_tier", "sector",

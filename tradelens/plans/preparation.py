@@ -18,6 +18,7 @@ from tradelens.operators.sampling import sample_rows
 from tradelens.plans.sql import over_base
 from tradelens.plans.workload import Workload
 from tradelens.schemas import INTEGRATED, TRADES
+from tradelens.session import run_folder
 
 
 def ingest_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,10 @@ def unpivot_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_daily_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long prices with gaps filled forward per ticker."""
-    return Workload(spark, data_dir).clean_prices
+    """Long prices with gaps filled forward per ticker, written as a table and read back."""
+    path = f"{run_folder(spark, 'clean_daily_prices')}/prices"
+    Workload(spark, data_dir).clean_prices.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def estimate_price_job(spark: SparkSession, data_dir: str) -> DataFrame:

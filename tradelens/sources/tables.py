@@ -80,8 +80,8 @@ def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with a header row, read under a declared schema (no inference)."""
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    """CSV read under a declared schema (no inference); a header with other names or order is refused."""
+    return spark.read.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

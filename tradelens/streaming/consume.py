@@ -63,5 +63,7 @@ def read_sink(spark: SparkSession, sink: str, like: DataFrame) -> DataFrame:
     """Rows committed to a file sink, or none (with the stream's columns) if nothing was written."""
     try:
         return spark.read.schema(like.schema).parquet(sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], like.schema)
