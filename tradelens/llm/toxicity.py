@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.staging import read_table, prepare_workers
 
 #: Labelled documents of each class that the model is fitted on, at most. Scoring covers every document.
-TRAINING_DOCS = 2500
+TRAINING_DOCS = 1500
 REJECT_SCORE = 0.7
 OFFENDING_SCORE = 0.5
 
@@ -85,18 +85,21 @@ def noisy_or(scores: Iterable[float]) -> float:
 def fit(texts: list[str], toxic: list[int]) -> Model:
     """Fit sentence weights so that noisy-or over sentences gives the documents' labels."""
     labels = np.array(toxic, dtype=bool)
-    bags = [[{f for w in set(WORD.findall(s)) for f in features(w)} for s in SENTENCE.findall(t.lower())]
-            for t in (t for t, y in zip(texts, labels) if y)]
-    inside = Counter(f for bag in bags for f in set().union(*bag))
-    likely = {f for f, n in inside.items() if n >= max(2, MIN_SHARE * len(bags))}
+    guilty, clean = ([t.lower() for t, y in zip(texts, labels) if y == label] for label in (True, False))
+
+    def marks(text: str) -> set[str]:
+        return {f for word in set(WORD.findall(text)) for f in features(word)}
+
+    # most features are words of a single document: they are counted, but only frequent ones are held per sentence
+    inside: Counter[str] = Counter()
+    for text in guilty:
+        inside.update(marks(text))
+    inside = Counter({f: n for f, n in inside.items() if n >= max(2, MIN_SHARE * len(guilty))})
+    likely = set(inside)
     outside: Counter[str] = Counter()
-    clean = [t for t, y in zip(texts, labels) if not y]
-    bags_clean = []
     for text in clean:
-        bag = [{f for w in set(WORD.findall(s)) for f in features(w)} & likely for s in SENTENCE.findall(text.lower())]
-        outside.update(set().union(*bag))
-        bags_clean.append(bag)
-    n_in, n_out = max(1, len(bags)), max(1, len(clean))
+        outside.update(marks(text) & likely)
+    n_in, n_out = max(1, len(guilty)), max(1, len(clean))
     ratio = {f: inside[f] / n_in / ((outside[f] + 0.5) / n_out) for f in likely}
     chosen = sorted((f for f in likely if ratio[f] >= MIN_RATIO), key=lambda f: (-ratio[f], f))[:MAX_FEATURES]
     place = {f: i for i, f in enumerate(chosen)}
@@ -104,8 +107,8 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
         return Model({}, 0.0)
 
     doc_of, sentence_of, feature_of, y = [], [], [], []
-    for label, bag in [*((1, b) for b in bags), *((0, b) for b in bags_clean)]:
-        hits = [h for h in ([place[f] for f in sorted(s) if f in place] for s in bag) if h]
+    for label, text in [*((1, t) for t in guilty), *((0, t) for t in clean)]:
+        hits = [h for h in ([place[f] for f in sorted(marks(s)) if f in place] for s in SENTENCE.findall(text)) if h]
         if hits:
             for hit in hits:
                 sentence_of += [len(doc_of)] * len(hit)
