@@ -13,7 +13,6 @@ document has a position in the corpus-wide sequence of ids.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
@@ -59,10 +58,9 @@ class WordMemo:
     A space or line break after anything but white space starts a new piece in
     byte-level BPE, and so does punctuation after a letter. The ids of the
     parts between such places don't depend on their surroundings. Texts with
-    other runs of white space go to the library whole.
+    other runs of white space inside go to the library whole.
     """
 
-    MIXED_SPACE = re.compile(r"\s[ \n]")
     MARKS = ".,;:!?"
 
     def __init__(self, tokenizer_json: str, limit: int = MEMO_WORDS):
@@ -77,15 +75,20 @@ class WordMemo:
     def ask(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def word(self, word: str) -> bytes:
-        """Ids of ``word`` with a space before it, or as it is if it begins with a line break."""
+    def word(self, word: str) -> bytes | None:
+        """Ids of ``word`` with a space before it, or as it is if it begins with a line break.
+
+        None for what is empty or ends in white space, as what follows it counts there.
+        """
+        if not word or word[-1].isspace():
+            return None
         core = word.rstrip(self.MARKS)
         letters = core.removeprefix("\n")
         if not letters.isalpha():
-            ids = self.ask(word if word[:1] == "\n" else " " + word)
+            ids = self.ask(word if word[0] == "\n" else " " + word)
         elif core != word:
             marks = word[len(core):]
-            return (self.known.get(core) or self.word(core)) + (self.ends.get(marks) or self.end(marks))
+            ids = (self.known.get(core) or self.word(core)) + (self.ends.get(marks) or self.end(marks))
         else:  # one piece, so only the merges are left to do
             piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
             start = self.line_break if word[0] == "\n" else b""
@@ -102,11 +105,13 @@ class WordMemo:
         return ids
 
     def encode(self, text: str) -> bytes:
-        if self.MIXED_SPACE.search(text):
-            return self.ask(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
+        body = text.rstrip(" \n")
+        first, *rest = body.replace("\n", " \n").split(" ")
         known, word = self.known.get, self.word
-        return self.ask(first) + b"".join([known(w) or word(w) for w in rest])
+        parts = [known(w) or word(w) for w in rest]
+        if first[-1:].isspace() or None in parts:
+            return self.ask(text)
+        return b"".join([self.ask(first), *parts, self.ask(text[len(body):])])
 
 
 @lru_cache(maxsize=2)
