@@ -13,6 +13,7 @@ from tradelens.plans import marts as M
 from tradelens.plans import questions as Q
 from tradelens.plans.workload import Workload
 from tradelens.operators.encoding import build_codebook, encode_table
+from tradelens.operators.reshape import filter_options
 
 
 def plan_text(df) -> str:
@@ -62,6 +63,22 @@ def test_reports_stay_in_the_jvm_and_spread(tables, build):
     assert_no_rows_to_one_partition(text)
 
 
+def test_reports_without_trade_sizes_fit_nothing_on_trades(spark, data_root, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the caps of trade sizes were fitted")
+
+    monkeypatch.setattr("tradelens.operators.integrate.winsor_caps", refuse)
+    fresh = Workload(spark, os.path.join(data_root, "sf0.001"))
+    assert A.volume_by_ticker(fresh.final_trades).columns and M.mart_side_summary(fresh.wide).columns
+    with pytest.raises(AssertionError, match="caps"):
+        fresh.integrated
+
+
+def test_filter_options_read_trades_once(tables):
+    text = plan_text(filter_options(tables.trade_facts)).split("\n\n")
+    assert sum("trades.parquet" in block and "Scan parquet" in block for block in text) == 1
+
+
 def test_filters_and_columns_reach_the_scan(tables):
     text = plan_text(M.mart_sector_comparison(tables.final_trades))
     trades_scan = [block for block in text.split("\n\n") if "trades.parquet" in block and "Scan parquet" in block]

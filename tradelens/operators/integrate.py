@@ -56,26 +56,18 @@ def clamp(c, low, high):
 
 
 @dataclass(frozen=True)
-class IntegrationFit:
-    """Values fitted over the whole inputs before the star join runs."""
+class SmallSides:
+    """Which sides of the star join are small enough to broadcast."""
 
-    use_log1p: bool
-    low_cap: float | None
-    high_cap: float | None
-    broadcast_customers: bool
-    broadcast_stocks: bool
-    broadcast_days: bool
-    broadcast_prices: bool
+    customers: bool
+    stocks: bool
+    days: bool
+    prices: bool
 
 
-def fit_integration(trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,
-                    dim_date: DataFrame, clean_prices: DataFrame,
-                    max_rows: int = BROADCAST_MAX_ROWS) -> IntegrationFit:
-    """The price log scale, the trade-size caps and which sides are small enough to broadcast."""
-    low, high, _ = winsor_caps(trades, "average_trade_size")
-    return IntegrationFit(price_uses_log1p(clean_prices), low, high,
-                          dim_customer.count() <= max_rows, dim_stock.count() <= max_rows,
-                          dim_date.count() <= max_rows, clean_prices.count() <= max_rows)
+def small_sides(dim_customer: DataFrame, dim_stock: DataFrame, dim_date: DataFrame, clean_prices: DataFrame,
+                max_rows: int = BROADCAST_MAX_ROWS) -> SmallSides:
+    return SmallSides(*[df.count() <= max_rows for df in (dim_customer, dim_stock, dim_date, clean_prices)])
 
 
 def _side(df: DataFrame, small: bool) -> DataFrame:
@@ -84,15 +76,19 @@ def _side(df: DataFrame, small: bool) -> DataFrame:
 
 def integrate_trades(trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,
                      dim_date: DataFrame, clean_prices: DataFrame,
-                     fit: IntegrationFit | None = None) -> DataFrame:
+                     small: SmallSides | None = None, trade_sizes: bool = True) -> DataFrame:
     """The 16-column integrated trade table.
 
-    ``trades`` are typed trade rows (NaN already null). The log scale of the
-    price and the trade-size caps are fitted over the whole inputs, unless a
-    fit of the same inputs is passed in.
+    ``trades`` are typed trade rows (NaN already null). The price's log scale
+    is fitted over all prices. Trade sizes are capped at limits that take
+    several passes over all trades to find; ``trade_sizes=False`` saves those
+    and leaves out ``average_trade_size``.
     """
-    fit = fit or fit_integration(trades, dim_customer, dim_stock, dim_date, clean_prices)
-    use_log1p, low, high = fit.use_log1p, fit.low_cap, fit.high_cap
+    small = small or small_sides(dim_customer, dim_stock, dim_date, clean_prices)
+    use_log1p = price_uses_log1p(clean_prices)
+    if trade_sizes:
+        low, high, _ = winsor_caps(trades, "average_trade_size")
+        trades = trades.withColumn("average_trade_size", clamp(F.col("average_trade_size"), low, high))
 
     customers = dim_customer.select("customer_id", F.col("account_type").alias("customer_account_type"))
     stocks = dim_stock.select("stock_ticker",
@@ -104,39 +100,36 @@ def integrate_trades(trades: DataFrame, dim_customer: DataFrame, dim_stock: Data
                                  F.col("stock_price").alias("clean_price"))
 
     joined = (trades
-              .join(_side(customers, fit.broadcast_customers), "customer_id", "left")
-              .join(_side(stocks, fit.broadcast_stocks), "stock_ticker", "left")
-              .join(_side(days, fit.broadcast_days), "timestamp", "left")
-              .join(_side(prices, fit.broadcast_prices), ["timestamp", "stock_ticker"], "left"))
+              .join(_side(customers, small.customers), "customer_id", "left")
+              .join(_side(stocks, small.stocks), "stock_ticker", "left")
+              .join(_side(days, small.days), "timestamp", "left")
+              .join(_side(prices, small.prices), ["timestamp", "stock_ticker"], "left"))
     p = F.col("clean_price")
     return joined.select(
         "transaction_id", "timestamp", "customer_id", "stock_ticker", "transaction_type", "quantity",
-        clamp(F.col("average_trade_size"), low, high).alias("average_trade_size"),
+        *(["average_trade_size"] if trade_sizes else []),
         log_scale(p, use_log1p).alias("stock_price"),
         (p * F.col("quantity")).alias("total_trade_amount"),
         "customer_account_type", "day_name", "is_weekend", "is_holiday",
         "stock_liquidity_tier", "stock_sector", "stock_industry",
-    ).select(*INTEGRATED_COLUMNS)
+    ).select(*[c for c in INTEGRATED_COLUMNS if trade_sizes or c != "average_trade_size"])
 
 
 def integrate_wide(raw_trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,
                    dim_date: DataFrame, clean_prices: DataFrame,
-                   fit: IntegrationFit | None = None) -> DataFrame:
+                   small: SmallSides | None = None) -> DataFrame:
     """The 28-column wide table: every dimension column and the cleaned raw price.
 
     Values are kept as stored: no log, no caps and no NaN change.
     """
-    if fit is None:
-        small = [df.count() <= BROADCAST_MAX_ROWS for df in (dim_customer, dim_stock, dim_date, clean_prices)]
-    else:
-        small = [fit.broadcast_customers, fit.broadcast_stocks, fit.broadcast_days, fit.broadcast_prices]
+    small = small or small_sides(dim_customer, dim_stock, dim_date, clean_prices)
     days = dim_date.withColumn("timestamp", F.col("date"))
     prices = clean_prices.select(F.col("date").alias("timestamp"), "stock_ticker", "stock_price")
     joined = (raw_trades
-              .join(_side(dim_customer, small[0]), "customer_id", "left")
-              .join(_side(dim_stock, small[1]), "stock_ticker", "left")
-              .join(_side(days, small[2]), "timestamp", "left")
-              .join(_side(prices, small[3]), ["timestamp", "stock_ticker"], "left"))
+              .join(_side(dim_customer, small.customers), "customer_id", "left")
+              .join(_side(dim_stock, small.stocks), "stock_ticker", "left")
+              .join(_side(days, small.days), "timestamp", "left")
+              .join(_side(prices, small.prices), ["timestamp", "stock_ticker"], "left"))
     return joined.select(*WIDE_COLUMNS)
 
 

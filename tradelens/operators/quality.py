@@ -92,7 +92,8 @@ def quality_report(trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFr
     order = ["dup_trades", "dup_dim_customer", "dup_dim_stock", "dup_dim_date",
              "orphan_customer_id", "orphan_stock_ticker", "orphan_date", "negative_quantity",
              "negative_average_trade_size", "negative_cumulative_portfolio_value", "total"]
-    total = checks.agg(F.lit("total").alias("check_name"), F.sum("violations").cast("long").alias("violations"))
+    counted = (checks.rollup("check_name").agg(F.sum("violations").alias("violations"))
+               .withColumn("check_name", F.coalesce("check_name", F.lit("total"))))
     position = F.array_position(F.array(*[F.lit(o) for o in order]), F.col("check_name"))
-    return checks.unionByName(total).orderBy(position)
+    return counted.orderBy(position)
 

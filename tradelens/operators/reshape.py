@@ -39,11 +39,10 @@ def filter_trades(integrated: DataFrame, ticker=ALL, sector=ALL, side=ALL, accou
 
 def filter_options(integrated: DataFrame) -> DataFrame:
     """Sorted distinct non-null values of each filter column, numbered from 1."""
-    parts = None
-    for column in FILTER_COLUMNS.values():
-        values = (integrated.where(F.col(column).isNotNull())
-                  .select(F.lit(column).alias("column_name"), F.col(column).alias("value")).distinct())
-        parts = values if parts is None else parts.unionByName(values)
+    columns = list(FILTER_COLUMNS.values())
+    combinations = integrated.select(*columns).distinct()  # few, so the table is read once
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    parts = combinations.select(F.inline(named)).where("value IS NOT NULL").distinct()
     position = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
     return parts.withColumn("position", position.cast("int"))
 

@@ -113,7 +113,7 @@ def filter_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values offered by the dashboard filters."""
-    return R.filter_options(Workload(spark, data_dir).integrated)
+    return R.filter_options(Workload(spark, data_dir).trade_facts)
 
 
 def sample_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:

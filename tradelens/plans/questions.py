@@ -124,17 +124,17 @@ QUESTION_PLANS = {
     "q_top_customers": lambda w: q_top_customers(M.mart_top_customers(w.final_trades),
                                                  M.mart_peak_portfolio(w.wide)),
     "q_retail_trade_size": lambda w: q_retail_trade_size(w.integrated),
-    "q_weekend_count": lambda w: q_weekend_count(w.integrated),
-    "q_most_liquid_sector": lambda w: q_most_liquid_sector(w.integrated),
+    "q_weekend_count": lambda w: q_weekend_count(w.trade_facts),
+    "q_most_liquid_sector": lambda w: q_most_liquid_sector(w.trade_facts),
     "q_customer_trades": lambda w: q_customer_trades(w.integrated),
     "q_buy_sell_amount": lambda w: q_buy_sell_amount(A.tier_buy_sell_amount(w.final_trades)),
     "q_busiest_day": lambda w: q_busiest_day(M.mart_weekday(w.final_trades)),
-    "q_high_tier_tickers": lambda w: q_high_tier_tickers(w.integrated),
-    "q_count_by_account": lambda w: q_count_by_account(w.integrated),
+    "q_high_tier_tickers": lambda w: q_high_tier_tickers(w.trade_facts),
+    "q_count_by_account": lambda w: q_count_by_account(w.trade_facts),
     "q_top_ticker": lambda w: q_top_ticker(M.mart_ticker_volume(w.final_trades)),
     "q_holiday_share": lambda w: q_holiday_share(M.mart_holiday(w.final_trades)),
     "q_sector_price": lambda w: q_sector_price(A.avg_log_price_by_sector(w.final_trades)),
-    "q_unique_customers": lambda w: q_unique_customers(w.integrated),
+    "q_unique_customers": lambda w: q_unique_customers(w.trade_facts),
     "q_amount_by_side": lambda w: q_amount_by_side(A.tier_buy_sell_amount(w.final_trades)),
 }
 

@@ -8,32 +8,15 @@ are lazy plans; the only eager work is each fit's small aggregate.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators.integrate import IntegrationFit, fit_integration, integrate_trades, integrate_wide
+from tradelens.operators.integrate import SmallSides, integrate_trades, integrate_wide, small_sides
 from tradelens.operators.prices import clean_prices
-from tradelens.schemas import RAW_TABLES
-from tradelens.sources.tables import ingest_trades, read_table, table_path
+from tradelens.sources.tables import ingest_trades, read_table
 from tradelens.streaming.messages import parse_trade_messages, records_as_trades
 
-# Fitted values per input fingerprint, shared by every workload of this process.
-_FITS: dict[tuple, object] = {}
-
-
-def input_fingerprint(data_dir: str) -> tuple | None:
-    """Size and modification time of every input file, or None for non-local folders."""
-    stamp = []
-    for name in sorted(RAW_TABLES):
-        path = table_path(data_dir, name).removeprefix("file:")
-        if "://" in path or not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        stamp.append((name, st.st_size, st.st_mtime_ns))
-    return (os.path.abspath(data_dir.removeprefix("file:")), tuple(stamp))
-
 
 class Workload:
     """Raw and derived tables of one data folder."""
@@ -79,21 +62,21 @@ class Workload:
         return clean_prices(self.daily_trade_prices)
 
     @cached_property
-    def integration_fit(self) -> IntegrationFit:
-        """Price log scale, trade-size caps and broadcast choices, fitted once per input."""
-        key = (input_fingerprint(self.data_dir), "integration")
-        if key[0] is not None and key in _FITS:
-            return _FITS[key]
-        fit = fit_integration(self.trades, self.dim_customer, self.dim_stock, self.dim_date,
-                              self.clean_prices)
-        if key[0] is not None:
-            _FITS[key] = fit
-        return fit
+    def small_sides(self) -> SmallSides:
+        return small_sides(self.dim_customer, self.dim_stock, self.dim_date, self.clean_prices)
+
+    def _integrate(self, trade_sizes: bool) -> DataFrame:
+        return integrate_trades(self.trades, self.dim_customer, self.dim_stock, self.dim_date,
+                                self.clean_prices, self.small_sides, trade_sizes)
 
     @cached_property
     def integrated(self) -> DataFrame:
-        return integrate_trades(self.trades, self.dim_customer, self.dim_stock,
-                                self.dim_date, self.clean_prices, self.integration_fit)
+        return self._integrate(trade_sizes=True)
+
+    @cached_property
+    def trade_facts(self) -> DataFrame:
+        """``integrated`` without the trade size, which few reports read and all trades must be scanned for."""
+        return self._integrate(trade_sizes=False)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -102,10 +85,10 @@ class Workload:
 
     @cached_property
     def final_trades(self) -> DataFrame:
-        """Integrated rows plus every streamed record, redelivered copies included."""
-        return self.integrated.unionByName(records_as_trades(self.records))
+        """Trade facts plus every streamed record, redelivered copies included."""
+        return self.trade_facts.unionByName(records_as_trades(self.records).drop("average_trade_size"))
 
     @cached_property
     def wide(self) -> DataFrame:
         return integrate_wide(self.raw("trades"), self.dim_customer, self.dim_stock,
-                              self.dim_date, self.clean_prices, self.integration_fit)
+                              self.dim_date, self.clean_prices, self.small_sides)
