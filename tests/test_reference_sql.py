@@ -15,9 +15,11 @@ from tradelens.plans import analytics as A
 from tradelens.plans import kpis as K
 from tradelens.plans import marts as M
 from tradelens.plans import pipeline as PL
+from tradelens.plans import portfolio as PF
 from tradelens.plans import preparation as P
 from tradelens.plans import querylog as QL
 from tradelens.plans import questions as Q
+from tradelens.streaming import live_volume as LV
 
 CASES = [
     ("ingest_trades", P.ingest_trades_job, P.INGEST_TRADES_SQL),
@@ -107,6 +109,13 @@ CASES = [
     ("label_encode_first_seen", PL.label_encode_first_seen_job, PL.LABEL_ENCODE_FIRST_SEEN_SQL),
     ("encode_passthrough", PL.encode_passthrough_job, PL.ENCODE_PASSTHROUGH_SQL),
     ("parse_trade_messages", PL.parse_trade_messages_job, PL.PARSE_TRADE_MESSAGES_SQL),
+    ("save_codebook", PL.save_codebook_job, PL.SAVE_CODEBOOK_SQL),
+    ("skew_by_ticker", P.skew_by_ticker_job, P.SKEW_BY_TICKER_SQL),
+    ("clean_trades", PF.clean_trades_job, PF.CLEAN_TRADES_SQL),
+    ("customer_positions", PF.customer_positions_job, PF.CUSTOMER_POSITIONS_SQL),
+    ("portfolio_risk", PF.portfolio_risk_job, PF.PORTFOLIO_RISK_SQL),
+    ("unusual_trades", PF.unusual_trades_job, PF.UNUSUAL_TRADES_SQL),
+    ("live_trade_volume", LV.live_trade_volume_job, LV.LIVE_TRADE_VOLUME_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

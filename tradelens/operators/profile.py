@@ -7,7 +7,7 @@ a lazy Spark plan wherever no fitted value is needed on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,19 +80,31 @@ def skew_label(s):
             .otherwise(F.lit("approximately symmetric")))
 
 
+def sample_skewness(v: Column) -> Column:
+    """Bias-corrected skewness; null for fewer than three values or equal ones."""
+    n = F.count(v)
+    corrected = F.skewness(v) * F.sqrt(n.cast("double") * (n - 1)) / (n - 2)
+    return F.when((n >= 3) & (F.min(v) < F.max(v)), corrected)
+
+
 def skew_profile(df: DataFrame, columns: list[str] = TRADE_MEASURES) -> DataFrame:
     """Sample skewness (bias corrected) per measure, with a label for the treatment choice."""
     entries = []
     for c in columns:
         v = nan_to_null(F.col(c).cast("double"))
-        n = F.count(v)
-        corrected = F.skewness(v) * F.sqrt(n.cast("double") * (n - 1)) / (n - 2)
-        skew = F.when((n >= 3) & (F.var_pop(v) > 0), corrected)
-        entries.append(F.struct(F.lit(c).alias("column_name"), n.alias("n"), skew.alias("skewness")))
+        entries.append(F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n"),
+                                sample_skewness(v).alias("skewness")))
     rows = df.agg(F.array(*entries).alias("e")).select(F.inline("e"))
     return rows.withColumn("label", skew_label(F.col("skewness")))
 
 
+def skew_by_group(df: DataFrame, by: str, column: str) -> DataFrame:
+    """Sample skewness of one measure within each group, with its label."""
+    v = nan_to_null(F.col(column).cast("double"))
+    rows = df.groupBy(by).agg(F.count(v).alias("n"), sample_skewness(v).alias("skewness"))
+    return rows.withColumn("label", skew_label(F.col("skewness")))
+
+
 def histogram(df: DataFrame, column: str = "quantity", bins: int = 50) -> DataFrame:
     """Equal-width bins between the minimum and maximum, with a count per bin (0 when empty)."""
     if not 1 <= bins <= 50:

@@ -32,6 +32,7 @@ from tradelens.plans.sql import over_base
 from tradelens.plans.workload import Workload
 from tradelens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_STOCK, INTEGRATED_COLUMNS, TRADES, WIDE_COLUMNS
 from tradelens.session import run_folder
+from tradelens.sources.codebooks import save_and_read_back
 from tradelens.sources.database import Database, embedded_url, load_and_verify
 from tradelens.sources.tables import table_path
 from tradelens.streaming.consume import drain_to_files, file_topic, read_sink
@@ -188,6 +189,12 @@ def build_codebook_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TradePipeline(spark, data_dir).codebook
 
 
+def save_codebook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code book saved as CSV, database tables and JSON, as each gives it back."""
+    pipeline = TradePipeline(spark, data_dir)
+    return save_and_read_back(pipeline.codebook, f"{pipeline.run_dir}/codebook_export", pipeline.database)
+
+
 def encode_batch_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch part encoded with its code book, written and read back."""
     return TradePipeline(spark, data_dir).encoded_batch
@@ -416,6 +423,9 @@ SPLIT_STREAM_HOLDOUT_SQL = over_base("""
     FROM (SELECT COUNT(DISTINCT transaction_id) AS n FROM stream_part
           WHERE transaction_id IN (SELECT transaction_id FROM batch_part)) o""", _SPLIT_CTES)
 BUILD_CODEBOOK_SQL = over_base("SELECT * FROM codebook", _SPLIT_CTES + [("codebook", _CODEBOOK)])
+SAVE_CODEBOOK_SQL = over_base("""
+    SELECT f.format, c.* FROM codebook c CROSS JOIN (VALUES ('csv'), ('database'), ('json')) f(format)""",
+    _SPLIT_CTES + [("codebook", _CODEBOOK)])
 ENCODE_BATCH_TABLE_SQL = over_base("SELECT * FROM encoded_batch", _ENCODED_CTES)
 CONSUME_TRADE_STREAM_SQL = over_base("SELECT * FROM final_table ORDER BY transaction_id", _FINAL_CTES)
 

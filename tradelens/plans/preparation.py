@@ -141,6 +141,11 @@ def skew_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.skew_profile(Workload(spark, data_dir).raw("trades"))
 
 
+def skew_by_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skewness of each ticker's cleaned daily prices."""
+    return PR.skew_by_group(Workload(spark, data_dir).clean_prices, "stock_ticker", "stock_price")
+
+
 def histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty equal-width bins of the traded quantity."""
     return PR.histogram(Workload(spark, data_dir).raw("trades"), "quantity", 50)
@@ -386,3 +391,12 @@ ACCOUNT_BASELINES_SQL = over_base("""
            stddev_samp(average_trade_size) AS std_trade_size, AVG(quantity) AS mean_quantity,
            stddev_samp(quantity) AS std_quantity
     FROM integrated WHERE customer_account_type IS NOT NULL GROUP BY 1""")
+
+SKEW_BY_TICKER_SQL = over_base("""
+    SELECT stock_ticker, n, s AS skewness,
+           CASE WHEN s IS NULL THEN 'no data' WHEN abs(s) > 1 THEN 'highly skewed'
+                WHEN abs(s) > 0.5 THEN 'moderately skewed' ELSE 'approximately symmetric' END AS label
+    FROM (SELECT stock_ticker, COUNT(stock_price) AS n,
+                 CASE WHEN COUNT(stock_price) >= 3 AND MIN(stock_price) < MAX(stock_price)
+                      THEN skewness(stock_price) END AS s
+          FROM clean_prices GROUP BY 1)""")

@@ -70,20 +70,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.RAW_TABLES[name], name)
 
 
-def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed trade rows with NaN turned into null; nothing dropped or merged."""
-    trades = read_table(spark, data_dir, "trades")
+def _without_nan(trades: DataFrame) -> DataFrame:
     return trades.withColumns({
         "average_trade_size": nan_to_null(F.col("average_trade_size")),
         "cumulative_portfolio_value": nan_to_null(F.col("cumulative_portfolio_value")),
     })
 
 
+def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trade rows with NaN turned into null; nothing dropped or merged."""
+    return _without_nan(read_table(spark, data_dir, "trades"))
+
+
+# Text is kept to the letter: outer blanks, quotes (doubled), line breaks.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# What the parser gives for a field with nothing in it, not even quotes. It can't be the
+# default, empty text, because a quoted empty text would then be null as well.
+CSV_NOTHING = "\x00"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV read under a declared schema (no inference); a header with other names or order is refused."""
-    return spark.read.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").schema(schema).csv(path)
+    """CSV read under a declared schema (no inference).
+
+    A file whose header has other names or another order is refused, and so is
+    one with a value that doesn't fit its column. All columns are parsed even
+    if a query needs few, so the check doesn't depend on the query. Values may
+    hold line breaks; so each file is read by one task and large inputs should
+    come in many files.
+    """
+    return (spark.read.options(**CSV_TEXT).option("multiLine", True).option("enforceSchema", False)
+            .option("columnPruning", False).option("nullValue", CSV_NOTHING)
+            .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as CSV with a header row and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(path)
+
+
+def ingest_trades_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``ingest_trades`` for trades delivered as CSV files."""
+    return _without_nan(read_csv(spark, path, schemas.TRADES))
