@@ -34,6 +34,7 @@ from tradelens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_STOCK, INTEGRATED_COLU
 from tradelens.session import run_folder
 from tradelens.sources.codebooks import save_and_read_back
 from tradelens.sources.database import Database, embedded_url, load_and_verify
+from tradelens.sources.published import read_in_order
 from tradelens.sources.tables import table_path
 from tradelens.streaming.consume import drain_to_files, file_topic, read_sink
 from tradelens.streaming.messages import (parse_trade_messages, publish_messages, quarantine,
@@ -74,16 +75,10 @@ class TradePipeline:
         return self.spark.read.parquet(path)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a report in its own row order and read it back in that order.
-
-        Sorted frames are written to numbered files, each in order, so a row's
-        file and place in it say where it belongs.
-        """
+        """Write a report in its own row order and read it back in that order."""
         path = f"{self.run_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return (self.spark.read.parquet(path)
-                .select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-                .orderBy("_file", "_row").drop("_file", "_row"))
+        return read_in_order(self.spark, path)
 
     def stage_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage independent frames, submitting their jobs from a few threads.
@@ -142,16 +137,20 @@ class TradePipeline:
         return read_sink(self.spark, sink, encoded)
 
     @cached_property
-    def final(self) -> DataFrame:
-        """Encoded batch rows plus the stream sink's rows, sorted by transaction_id."""
+    def final_rows(self) -> DataFrame:
+        """Encoded batch rows plus the stream sink's rows, in no order."""
         streamed = self.consume()
         cols = encoded_columns(self.codebook)
-        final = self.encoded_batch.select(*cols).unionByName(streamed.select(*cols))
-        return self.stage("final_table", final, order=["transaction_id"])
+        return self.encoded_batch.select(*cols).unionByName(streamed.select(*cols))
+
+    @cached_property
+    def final(self) -> DataFrame:
+        """The final rows sorted by transaction_id."""
+        return self.stage("final_table", self.final_rows, order=["transaction_id"])
 
     def publish_final(self) -> DataFrame:
         """The final table, also replacing ``final_stocks`` in the database."""
-        self.database.replace(self.final, "final_stocks")
+        self.database.replace(self.final_rows, "final_stocks")
         return self.final
 
     @cached_property
@@ -164,11 +163,16 @@ class TradePipeline:
         decoded = self.stage("decoded_final", self.decoded)
         tables = self.stage_many({f"marts/{name}": build(decoded)
                                   for name, (build, _) in M.DASHBOARD_MARTS.items()})
-        rows = [(name, tables[f"marts/{name}"].count(), description, run_time)
-                for name, (_, description) in M.DASHBOARD_MARTS.items()]
-        catalog = self.spark.createDataFrame(
-            rows, "table_name string, row_count bigint, description string, created_at timestamp")
-        return self.stage("marts/mart_catalog", catalog)
+        written = {name: tables[f"marts/{name}"] for name in M.DASHBOARD_MARTS}
+        return self.stage("marts/mart_catalog", mart_catalog(self.spark, written, run_time))
+
+
+def mart_catalog(spark: SparkSession, marts: dict[str, DataFrame], run_time: dt.datetime) -> DataFrame:
+    """Name, rows, description and run time of each written dashboard mart."""
+    rows = [(name, marts[name].count(), description, run_time)
+            for name, (_, description) in M.DASHBOARD_MARTS.items()]
+    return spark.createDataFrame(
+        rows, "table_name string, row_count bigint, description string, created_at timestamp")
 
 
 def split_stream_holdout(pipeline: TradePipeline) -> DataFrame:

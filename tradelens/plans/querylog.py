@@ -9,6 +9,7 @@ them, in one aggregate.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tradelens.plans.workload import Workload
 from tradelens.session import run_folder
 from tradelens.sources.database import Database, embedded_url
 
+log = logging.getLogger(__name__)
 OFFSET = r"([+-][0-9]{2}:?[0-9]{2}|Z)$"
 
 
@@ -68,19 +70,28 @@ RECORD_SCHEMA = ("dag_run_id string, query_number bigint, query_name string, row
                  "status string, timestamp string")
 
 
-def log_question_answers(tables: Workload, run_id: str, run_time: dt.datetime, folder: str,
-                         database: Database | None = None) -> DataFrame:
-    """Answer every named question, write the run document as JSON and append the records."""
-    spark = tables.spark
+def answer_questions(tables: Workload, run_id: str) -> DataFrame:
+    """Answer every named question; one record per question with its row count and status."""
     records = []
     for number, (name, plan) in enumerate(QUESTION_PLANS.items(), start=1):
         try:
             rows, status = plan(tables).count(), "success"
         except Exception:
+            log.exception("question %s failed", name)
             rows, status = 0, "failed"
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         records.append((run_id, number, name, rows, status, stamp))
-    table = spark.createDataFrame(records, RECORD_SCHEMA)
+    return tables.spark.createDataFrame(records, RECORD_SCHEMA)
+
+
+def log_question_answers(tables: Workload, run_id: str, run_time: dt.datetime, folder: str,
+                         database: Database | None = None) -> DataFrame:
+    """Answer every named question, write the run document as JSON and append the records.
+
+    The questions share one written copy of the integrated table.
+    """
+    tables.integrated.write.parquet(f"{folder}/integrated")
+    table = answer_questions(tables.over(tables.spark.read.parquet(f"{folder}/integrated")), run_id)
     document = table.agg(
         F.lit(run_id).alias("dag_run_id"),
         F.lit(run_time.isoformat()).alias("execution_date"),

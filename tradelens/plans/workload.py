@@ -78,6 +78,13 @@ class Workload:
         """``integrated`` without the trade size, which few reports read and all trades must be scanned for."""
         return self._integrate(trade_sizes=False)
 
+    def over(self, integrated: DataFrame) -> Workload:
+        """The same tables, with reports built on an integrated table that is already written."""
+        tables = Workload(self.spark, self.data_dir)
+        tables.integrated = integrated
+        tables.trade_facts = integrated.drop("average_trade_size")
+        return tables
+
     @cached_property
     def records(self) -> DataFrame:
         """Parsed records of the trade topic, keyed by partition and offset."""

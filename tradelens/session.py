@@ -64,6 +64,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def output_place(spark: SparkSession) -> str:
+    """Folder for published tables: the setting ``spark.tradelens.output.dir``, else a new folder."""
+    return spark.conf.get("spark.tradelens.output.dir", None) or run_folder(spark, "reports")
+
+
 def local_path(path: str) -> str:
     """Path without a ``file:`` scheme, for libraries that need a plain path."""
     return path.removeprefix("file:")
