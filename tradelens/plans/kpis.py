@@ -137,9 +137,10 @@ def kpi_holiday_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard header after publishing the marts. Reads the tables in ``data_dir``."""
-    from tradelens.plans.pipeline import publish_reporting_marts_job
-    catalog = publish_reporting_marts_job(spark, data_dir)
-    return kpi_bounds(M.mart_sector_trend(Workload(spark, data_dir).final_trades), catalog)
+    from tradelens.plans.pipeline import TradePipeline
+    pipeline = TradePipeline(spark, data_dir)
+    catalog = pipeline.publish_marts()
+    return kpi_bounds(pipeline.published("marts/mart_sector_trend"), catalog)
 
 
 # Reference SQL (DuckDB) for the default views.

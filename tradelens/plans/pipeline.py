@@ -78,7 +78,11 @@ class TradePipeline:
         """Write a report in its own row order and read it back in that order."""
         path = f"{self.run_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return read_in_order(self.spark, path)
+        return self.published(name)
+
+    def published(self, name: str) -> DataFrame:
+        """A report of this run, in its own row order."""
+        return read_in_order(self.spark, f"{self.run_dir}/{name}")
 
     def stage_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage independent frames, submitting their jobs from a few threads.
