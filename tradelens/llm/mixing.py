@@ -89,25 +89,44 @@ def _tokens() -> Column:
     return F.greatest(F.lit(1), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    return stage(docs.select("doc_id", *[c.alias(n) for n, c in _groups(docs).items()], _tokens().alias("tokens")),
+                 "mix-documents")
+
+
+def _cell_rates(counted: DataFrame, shares: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
+    cells = stage(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    return sampling_rates(cells, shares, keep).select(*DIMENSIONS, "rate")
+
+
+def _chance(tokens: Column) -> Column:
+    """A number from 0 to 1 that depends on the document's id and length only."""
+    return F.pmod(F.xxhash64(F.col("doc_id"), tokens, F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
+
+
 def mix_documents(docs: DataFrame, shares: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
     """``(doc_id, source, lang, topic, tokens, rate)`` of the documents drawn from ``docs``.
 
     Null sources and languages are a group like others. Other columns are
     ignored. Rows that repeat an id and a token count are drawn together.
     """
-    counted = stage(docs.select("doc_id", *[c.alias(n) for n, c in _groups(docs).items()], _tokens().alias("tokens")),
-                    "mix-documents")
-    cells = stage(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
-    rates = sampling_rates(cells, shares, keep).select(*DIMENSIONS, "rate")
-    chance = F.pmod(F.xxhash64("doc_id", "tokens", F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
-    return counted.join(rates, list(DIMENSIONS)).where(chance < F.col("rate")).select(
+    counted = _counted(docs)
+    rates = _cell_rates(counted, shares, keep)
+    return counted.join(rates, list(DIMENSIONS)).where(_chance(F.col("tokens")) < F.col("rate")).select(
         "doc_id", *DIMENSIONS, "tokens", "rate")
 
 
 def keep_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix draws, with all their columns; rows without ``doc_id`` are left out."""
-    drawn = stage(mix_documents(docs).select("doc_id").distinct(), "mix-drawn")
-    return docs.join(drawn, "doc_id", "left_semi")
+    """The rows of ``docs`` that the mix draws, with all their columns; rows without ``doc_id`` are left out.
+
+    Each row finds its rate by its own cell, so texts are read again but never
+    shuffled.
+    """
+    cell = [f"_mix_{name}" for name in DIMENSIONS]
+    rates = _cell_rates(_counted(docs)).toDF(*cell, "_mix_rate")
+    placed = docs.where("doc_id IS NOT NULL").withColumns(dict(zip(cell, _groups(docs).values())))
+    return (placed.join(rates, cell).where(_chance(_tokens()) < F.col("_mix_rate"))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
