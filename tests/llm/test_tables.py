@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def test_document_operators_take_odd_rows(docs):
     assert {r.score for r in toxicity_report(docs, labels).collect()} == {0.0}
 
 
+def test_junk_does_not_lift_the_limits_of_its_source(spark):
+    # made-up texts: junk has symbols between its words, formulas have fewer, but in every document
+    rng = random.Random(7)
+    words = lambda: [rng.choice("sun moon tree road house river cloud stone".split()) + str(rng.randrange(999)) for _ in range(80)]
+    texts = {"clean": lambda: " ".join(words()), "junk": lambda: " #$%& ".join(words()),
+             "formula": lambda: " ".join(w + "*" * rng.randrange(2) for w in words())}
+    parts = [("en", "a", "clean", 60), ("en", "b", "clean", 60), ("en", "formulas", "formula", 40),
+             ("en", "third", "clean", 42), ("en", "third", "junk", 18), ("en", "half", "clean", 30), ("en", "half", "junk", 30),
+             ("en", "tiny", "junk", 2), ("de", "only", "clean", 36), ("de", "only", "junk", 24)]
+    rows = [(f"{lang} {source} {kind} {n}", texts[kind](), lang, source)
+            for lang, source, kind, count in parts for n in range(count)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if r.kept} == {r[0] for r in rows if " junk " not in r[0]}
+
+
 def test_rules_come_before_the_list(spark):
     urls = ["http://a.example/x/?utm_source=f#top", "http://www.a.example/x", "http://b.example/x", "no address", None,
             "http://ok.a.example/x"]

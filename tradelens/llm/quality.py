@@ -4,7 +4,9 @@ Every document is measured with built-in functions. How much of a measure is
 normal differs between languages and sources, so each pair of them gets its
 own limits from quantile sketches. Sketches merge, so those of a language are
 made from those of its sources, without a second pass, and keep a small source
-from judging by a few documents of its own.
+from judging by a few documents of its own. Junk lies above what is normal, so
+limits are made from the lower quarter of the documents only: a source that is
+half junk doesn't lift its own limits.
 """
 
 from __future__ import annotations
@@ -18,9 +20,13 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A document fails if a measure lies above the upper quartile by this many times the distance between quartiles.
+#: What is normal is told by these quantiles, which stay among good documents even if half of all are junk.
+LOW, HIGH = 0.05, 0.25
+#: A document fails if a measure lies above the higher quantile by this many times the distance between the two.
 FENCE = 8.0
-#: Measures, and the least distance between quartiles that counts: what less than that adds is never junk.
+#: Sources with fewer documents in a language have no limits of their own.
+MIN_DOCUMENTS = 20
+#: Measures, and the least distance between the quantiles that counts: what less than that adds is never junk.
 MEASURES = {"word_length": 0.4, "symbols_per_word": 0.03, "repeated_lines": 0.07,
             "repeated_words": 0.05, "capitals": 0.03}
 
@@ -67,19 +73,21 @@ def measure(docs: DataFrame) -> DataFrame:
 def limits(measured: DataFrame) -> DataFrame:
     """Upper limits per ``(lang, source)`` of the measures of ``measured``.
 
-    A limit is the wider one of the source's own and its language's.
+    A limit is the wider one of the source's own and its language's; small
+    sources only have their language's.
     """
     sketches = stage(measured.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]), "quality-sketches")
+        F.count("*").alias("documents"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]), "quality-sketches")
     languages = sketches.groupBy("lang").agg(
         *[F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in MEASURES])
 
     def fence(sketch: str, least: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (LOW, HIGH))
         return high + FENCE * F.greatest(high - low, F.lit(least))
 
+    own = lambda name, least: F.when(F.col("documents") >= MIN_DOCUMENTS, fence(name, least))
     return sketches.join(languages, "lang").select(
-        "lang", "source", *[F.greatest(fence(name, least), fence(f"lang_{name}", least)).alias(f"max_{name}")
+        "lang", "source", *[F.greatest(own(name, least), fence(f"lang_{name}", least)).alias(f"max_{name}")
                             for name, least in MEASURES.items()])
 
 
