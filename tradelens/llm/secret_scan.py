@@ -4,10 +4,13 @@ All rules are compiled into one automaton that passes over a text's bytes once
 and tells where a match of any rule has just ended. Only there two small
 automata of that rule run: one backwards to the leftmost start, one forwards
 to the furthest end. So clean text costs one look-up a byte for all rules.
+What follows the first line of a private key is read by a regular expression,
+since where a key without an end line stops depends on what comes after it.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,20 +28,35 @@ class Rule:
     overlap within the rule; then those go that ``keep``, if given, doesn't match in full.
 
     ``pattern`` must be able to end before another match of it can start inside.
+    A match goes on over what ``rest``, a regular expression over bytes, matches right behind it.
     """
 
     kind: str
     pattern: str
     keep: str | None = None
     ignore_case: bool = False
+    rest: re.Pattern[bytes] | None = None
 
 
 _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+#: The lines of a private key up to its end line, or without one as far as they look like a key. Prose is no part of a
+#: key, so texts that only name both lines far apart stay. Line breaks may be written as ``\n``, and lines be quoted.
+_KEY_LINES = re.compile(rb"""
+    (?: (?! -----
+          | (?: [A-Za-z\x80-\xff]{1,20} [,.;:]? [ ]){8}
+          | [\x80-\xff]{12} ) [\x00-\xff] )*+
+    -----END[ ][A-Z ]*PRIVATE[ ]KEY-----
+  | (?: (?:[\s"'>\#*|+,]|\\[nr])*+ (?:Proc-Type|DEK-Info): [^\n\\]*+ )*+
+    (?: (?:[\s"'>\#*|+,]|\\[nr])*+
+        (?: [A-Za-z0-9+/]{32,}+ ={0,2} | [A-Za-z0-9+/]{16,}+ ={0,2} (?= [ \t"',;+]*+ (?:[\r\n\\]|\Z) ) ) )*+
+    (?: (?: [ \t"'+,]*+ (?:\r?\n|(?:\\r)?\\n(?:["'][ +,]*+\r?\n)?) | (?=[ ]) ) [ \t"'>\#*|+]*+
+        [A-Za-z0-9+/]++ ={0,2} (?= [ \t"',;+]*+ (?:[\r\n\\]|\Z) ) )?
+    """, re.X)
 RULES = (
     Rule("assign", _ASSIGNED + "+", _ASSIGNED + "{12,}", ignore_case=True),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_LINES),
     Rule("hosting_token", "gh[opsu]_[A-Za-z0-9]+", "gh[opsu]_[A-Za-z0-9]{36,}"),
 )
 #: The kinds that the report counts one by one.
@@ -70,7 +88,10 @@ class Scanner:
                         if not back:
                             continue  # it overlaps the match before
                         start = place + 1 - back
-                        end = free[number] = start + _longest(self.forwards[number], memoryview(data)[start:])
+                        end = start + _longest(self.forwards[number], memoryview(data)[start:])
+                        if rest := self.rules[number].rest:
+                            end = rest.match(data, end).end()
+                        free[number] = end
                         keep = self.keeps[number]
                         if not keep or _longest(keep, data[start:end]) == end - start:
                             found.append((start, end, number))
