@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.mixing import mix_documents
+from tradelens.llm.mixing import keep_mix, mix_documents
 from tradelens.llm.quality import judge_quality
 from tradelens.llm.secret_scan import secret_report
 from tradelens.llm.simhash import drop_near_copies, simhash_groups
@@ -45,6 +45,15 @@ def test_document_operators_take_odd_rows(docs):
     assert {r.score for r in toxicity_report(docs, labels).collect()} == {0.0}
 
 
+def test_mix_draws_rows_without_id_by_their_text(spark):
+    rows = [(None if n % 2 else n, f"text {n}") for n in range(400)]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    kept, drawn = keep_mix(docs).collect(), mix_documents(docs).collect()
+    missing = sum(r.doc_id is None for r in kept)
+    assert 100 < missing < 180 and missing == sum(r.doc_id is None for r in drawn)
+    assert {r.doc_id for r in kept} == {r.doc_id for r in drawn}
+
+
 def test_junk_does_not_lift_the_limits_of_its_source(spark):
     # made-up texts: junk has symbols between its words, formulas have fewer, but in every document
     rng = random.Random(7)

@@ -3,8 +3,8 @@
 Documents are counted in tokens per cell of source, language and topic.
 Iterative proportional fitting scales the cells' sampling rates until the
 totals of every source, language and topic meet their quotas. Then each
-document is drawn with its cell's rate by a hash of its id, so the same
-documents are drawn again in a repeated run.
+document is drawn with its cell's rate by a hash of its id, or of its text if
+it has none, so the same documents are drawn again in a repeated run.
 """
 
 from __future__ import annotations
@@ -90,8 +90,8 @@ def _tokens() -> Column:
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    return stage(docs.select("doc_id", *[c.alias(n) for n, c in _groups(docs).items()], _tokens().alias("tokens")),
-                 "mix-documents")
+    return stage(docs.select("doc_id", *[c.alias(n) for n, c in _groups(docs).items()], _tokens().alias("tokens"),
+                             _text_key().alias("text_key")), "mix-documents")
 
 
 def _cell_rates(counted: DataFrame, shares: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
@@ -99,33 +99,41 @@ def _cell_rates(counted: DataFrame, shares: dict[str, DataFrame] | None = None,
     return sampling_rates(cells, shares, keep).select(*DIMENSIONS, "rate")
 
 
-def _chance(tokens: Column) -> Column:
-    """A number from 0 to 1 that depends on the document's id and length only."""
-    return F.pmod(F.xxhash64(F.col("doc_id"), tokens, F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
+def _text_key() -> Column:
+    """What stands in for the id of a document without one; null for others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+
+
+def _chance(tokens: Column, text_key: Column) -> Column:
+    """A number from 0 to 1 that depends on the document's id, or text without one, and length only."""
+    # nulls don't change a hash, so only one of id and text key counts
+    return F.pmod(F.xxhash64(F.col("doc_id"), text_key, tokens, F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
 
 
 def mix_documents(docs: DataFrame, shares: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
     """``(doc_id, source, lang, topic, tokens, rate)`` of the documents drawn from ``docs``.
 
     Null sources and languages are a group like others. Other columns are
-    ignored. Rows that repeat an id and a token count are drawn together.
+    ignored. Rows that repeat an id and a token count are drawn together, and
+    so are rows without ``doc_id`` that repeat a text.
     """
     counted = _counted(docs)
     rates = _cell_rates(counted, shares, keep)
-    return counted.join(rates, list(DIMENSIONS)).where(_chance(F.col("tokens")) < F.col("rate")).select(
+    return counted.join(rates, list(DIMENSIONS)).where(
+        _chance(F.col("tokens"), F.col("text_key")) < F.col("rate")).select(
         "doc_id", *DIMENSIONS, "tokens", "rate")
 
 
 def keep_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix draws, with all their columns; rows without ``doc_id`` are left out.
+    """The rows of ``docs`` that ``mix_documents`` draws, with all their columns.
 
     Each row finds its rate by its own cell, so texts are read again but never
     shuffled.
     """
     cell = [f"_mix_{name}" for name in DIMENSIONS]
     rates = _cell_rates(_counted(docs)).toDF(*cell, "_mix_rate")
-    placed = docs.where("doc_id IS NOT NULL").withColumns(dict(zip(cell, _groups(docs).values())))
-    return (placed.join(rates, cell).where(_chance(_tokens()) < F.col("_mix_rate"))
+    placed = docs.withColumns(dict(zip(cell, _groups(docs).values())))
+    return (placed.join(rates, cell).where(_chance(_tokens(), _text_key()) < F.col("_mix_rate"))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
