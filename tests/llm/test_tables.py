@@ -36,7 +36,7 @@ def test_document_operators_take_odd_rows(docs):
     groups = [(r.doc_id, r.component_id) for r in simhash_groups(docs).collect()]
     assert sorted(groups, key=str) == sorted([(1, 1), (1, 1), (2, 1), (3, 3), (4, 3), (None, None), (5, 5)], key=str)
     kept = drop_near_copies(docs)
-    assert kept.columns[0] == "doc_id" and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "1", "3", "5", "None"]
+    assert kept.columns[0] == "doc_id" and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "5", "None"]
     for report in (judge_quality, secret_report):
         assert report(docs).count() == 7 and report(docs.limit(0)).count() == 0
     assert simhash_groups(docs.limit(0)).count() == 0 and mix_documents(docs.limit(0)).count() == 0
@@ -45,6 +45,15 @@ def test_document_operators_take_odd_rows(docs):
     assert {r.score for r in toxicity_report(docs, labels).collect()} == {0.0}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rows = [(1, "one two three four", "a"), (1, "one two three four", "a"), (1, "One two three four", "b"),
+            (2, "one two three four", "a"), (2, "a text of its own", "a"), (None, "no id but copies", "a"),
+            (None, "no id but copies", "a"), (None, "No id but copies", "a"), (None, "one two three four", "a")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == [
+        ("1", "one two three four"), ("2", "a text of its own"), ("None", "no id but copies")]
+
+
 def test_mix_draws_rows_without_id_by_their_text(spark):
     rows = [(None if n % 2 else n, f"text {n}") for n in range(400)]
     docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")

@@ -65,9 +65,9 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Edges ``(a, b)`` between the ids of fingerprints at most ``max_bits`` apart.
+    """Edges ``(a, b)`` between fingerprints at most ``max_bits`` apart.
 
-    ``prints`` holds distinct fingerprints: ``(id, fp)``. An edge may be
+    ``prints`` holds distinct fingerprints in its column ``fp``. An edge may be
     returned more than once.
     """
     segments = max_bits // 2 + 1
@@ -80,47 +80,67 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     # each row becomes dozens of keys, so a table of few bytes is still worth many tasks
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = (prints.repartition(tasks, "fp")
-             .select("id", "fp", F.explode(F.sequence(F.lit(0), F.lit(len(signed) - 1))).alias("slot"))
+             .select("fp", F.explode(F.sequence(F.lit(0), F.lit(len(signed) - 1))).alias("slot"))
              .withColumn("part", F.col("fp").bitwiseAND(
                  F.element_at(F.array(*[F.lit(m) for m in signed]), F.col("slot") + 1)))
              .withColumn("bit", F.when(F.col("slot") < BITS, F.expr("getbit(fp, least(slot, 63))"))))
-    zero = keyed.where("bit IS NULL OR bit = 0").select("slot", "part", F.col("id").alias("a"), F.col("fp").alias("fa"))
+    zero = keyed.where("bit IS NULL OR bit = 0").select("slot", "part", F.col("fp").alias("a"))
     one = keyed.where("bit IS NULL OR bit = 1").select(
-        F.col("slot").alias("other_slot"), F.col("part").alias("other_part"), F.col("id").alias("b"), F.col("fp").alias("fb"))
+        F.col("slot").alias("other_slot"), F.col("part").alias("other_part"), F.col("fp").alias("b"))
     same_key = (F.col("slot") == F.col("other_slot")) & (F.col("part") == F.col("other_part"))
-    apart = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= max_bits
-    once = (F.col("slot") < BITS) | (F.col("fa") < F.col("fb"))
+    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    once = (F.col("slot") < BITS) | (F.col("a") < F.col("b"))
     return zero.join(one, same_key & apart & once).select("a", "b")
 
 
+def _groups(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """``(fp, first, rows)`` for each fingerprint: its group's smallest ``order`` and number of rows."""
+    distinct = stage(prints.groupBy("fp").agg(F.min(order).alias("first"), F.count("*").alias("rows")),
+                     "distinct-fingerprints")
+    linked = connected_components(close_fingerprints(distinct, max_bits)).toDF("fp", "component")
+    placed = stage(distinct.join(linked, "fp", "left")
+                   .select("fp", F.coalesce("component", "fp").alias("component"), "first", "rows"), "groups")
+    whole = placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    return placed.select("fp", "component").join(whole, "component").select("fp", "first", "rows")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                    max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row of ``docs (doc_id, text)``.
 
     ``component_id`` is the smallest ``doc_id`` that links between fingerprints
-    lead to. Null and empty texts have fingerprint zero and link like others.
-    Repeated rows are returned as often as they come; a row without ``doc_id``
-    gets the component of its fingerprint, null if no row there has an id.
-    Other columns are ignored.
+    lead to, null if no row there has an id. Null and empty texts have
+    fingerprint zero and link like others, and so do rows without ``doc_id``.
+    Repeated rows are returned as often as they come. Other columns are ignored.
     """
     prints = stage(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    distinct = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    linked = connected_components(close_fingerprints(distinct.where("id IS NOT NULL"), max_bits))
-    groups = stage(distinct.join(linked.withColumnRenamed("node", "id"), "id", "left")
-                   .select("fp", F.coalesce("component", "id").alias("component_id")), "groups")
-    return prints.join(groups, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(_groups(prints, F.col("doc_id"), max_bits), "fp").select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without the documents of a group other than its smallest ``doc_id``.
+    """One row of each group of near copies in ``docs``, with all its columns.
 
-    Rows that repeat a ``doc_id`` stay or go together; rows without one stay.
+    The row with the smallest ``doc_id`` stays, rows without one come last;
+    among equal ids a hash of the text decides, then one of the whole row.
     """
-    copies = (simhash_groups(docs, shingle_words, max_bits)
-              .where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(stage(copies, "near-copies"), "doc_id", "left_anti")
+    # rows are told apart by two hashes, as ids may be missing or repeated
+    key = ["_copy_text", "_copy_row"]
+    keyed = docs.withColumns({"_copy_text": F.xxhash64("text"),
+                              "_copy_row": F.xxhash64(F.lit(1), *[F.col(f"`{c}`") for c in docs.columns])})
+    prints = stage(keyed.select("doc_id", *key, fingerprint_column(F.col("text"), shingle_words).alias("fp")),
+                   "fingerprints")
+    groups = _groups(prints, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *key), max_bits)
+    first = (F.col("_copy_text") == F.col("first._copy_text")) & (F.col("_copy_row") == F.col("first._copy_row"))
+    copies = stage(prints.join(groups.where("rows > 1"), "fp").groupBy(*key)
+                   .agg(F.max(first).alias("stays"), F.count("*").alias("times")).where("NOT stays OR times > 1"),
+                   "near-copies")
+    kept = keyed.join(copies, key, "left_anti")
+    repeated = copies.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
