@@ -6,7 +6,8 @@ encoded on their own, and at each join a window around the seam is encoded
 again. The window grows until both of its ends lie where a word ends and white
 space begins. No match of the split pattern crosses such a place, whatever
 surrounds it, so the tokens outside the window are final. Decoding needs no
-window: the bytes of neighbours are joined.
+window: the ids are halved down to short lists and the bytes of neighbours
+are joined.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts up to this many characters are leaves of the tree.
 LEAF_CHARS = 4096
+#: Lists of up to this many ids are leaves when decoding.
+LEAF_IDS = 4096
 FIRST_WINDOW = 64
 #: White space right after anything else always starts a new piece.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -38,10 +41,10 @@ CUT = re.compile(r"(?<=\S)(?=[ \n])")
 class TreeEncoder:
     """Encodes by joining halves; equal to encoding the whole text at once."""
 
-    def __init__(self, ranks: bytes, leaf_chars: int = LEAF_CHARS):
+    def __init__(self, ranks: bytes, leaf_chars: int = LEAF_CHARS, leaf_ids: int = LEAF_IDS):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.leaf_chars = leaf_chars
+        self.leaf_chars, self.leaf_ids = leaf_chars, leaf_ids
 
     def encode(self, text: str) -> list[int]:
         if len(text) <= self.leaf_chars:
@@ -57,7 +60,10 @@ class TreeEncoder:
         return left[:len(left) - before] + self.bpe.encode_ordinary(text[start:stop]) + right[after:]
 
     def decode(self, ids: list[int]) -> bytes:
-        return self.bpe.decode_bytes(ids)
+        if len(ids) <= self.leaf_ids:
+            return self.bpe.decode_bytes(ids)
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
 def stable_window(text: str, seam: int) -> tuple[int, int]:
