@@ -1,24 +1,28 @@
 """Each query's Spark result equals its reference SQL run by DuckDB on the same tables.
 
 Runs on the smallest scale folder and on the folder of odd rows (nulls,
-repeated rows and repeated keys), when present.
+repeated rows and repeated keys), when present. Where the reference SQL sorts
+its result, the rows must come in the same order.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from compare import assert_same, duck_views
 from tradelens.plans import analytics as A
 from tradelens.plans import kpis as K
+from tradelens.plans import market as MK
 from tradelens.plans import marts as M
 from tradelens.plans import pipeline as PL
 from tradelens.plans import portfolio as PF
 from tradelens.plans import preparation as P
 from tradelens.plans import querylog as QL
 from tradelens.plans import questions as Q
+from tradelens.streaming import closed_hours as CH
 from tradelens.streaming import live_volume as LV
 
 CASES = [
@@ -116,6 +120,15 @@ CASES = [
     ("portfolio_risk", PF.portfolio_risk_job, PF.PORTFOLIO_RISK_SQL),
     ("unusual_trades", PF.unusual_trades_job, PF.UNUSUAL_TRADES_SQL),
     ("live_trade_volume", LV.live_trade_volume_job, LV.LIVE_TRADE_VOLUME_SQL),
+    ("closed_hour_volume", CH.closed_hour_volume_job, CH.CLOSED_HOUR_VOLUME_SQL),
+    ("stream_price_check", MK.stream_price_check_job, MK.STREAM_PRICE_CHECK_SQL),
+    ("stale_priced_trades", MK.stale_priced_trades_job, MK.STALE_PRICED_TRADES_SQL),
+    ("live_positions", MK.live_positions_job, MK.LIVE_POSITIONS_SQL),
+    ("trading_sessions", MK.trading_sessions_job, MK.TRADING_SESSIONS_SQL),
+    ("trade_subtotals", MK.trade_subtotals_job, MK.TRADE_SUBTOTALS_SQL),
+    ("ticker_volatility", MK.ticker_volatility_job, MK.TICKER_VOLATILITY_SQL),
+    ("report_changes", MK.report_changes_job, MK.REPORT_CHANGES_SQL),
+    ("realized_gains", MK.realized_gains_job, MK.REALIZED_GAINS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
@@ -134,5 +147,6 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, folder, name, job, sql):
     path, con = folder
-    rows = assert_same(job(spark, path), con, sql)
+    sorts = re.search(r"ORDER BY[^()]*$", sql) is not None
+    rows = assert_same(job(spark, path), con, sql, ordered=sorts)
     assert rows >= 0

@@ -8,7 +8,9 @@
 Every stage is written to the run's folder under the shared root and read
 back before the next stage uses it. That cuts the lineage (a lost executor
 recomputes from the last written stage, not from the raw files) and keeps
-later stages from recomputing earlier ones.
+later stages from recomputing earlier ones. What a later run goes on from, the
+frozen code book and the stream sink with its checkpoint, can lie in a folder
+that outlasts the run.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +34,10 @@ from tradelens.plans import marts as M
 from tradelens.plans.sql import over_base
 from tradelens.plans.workload import Workload
 from tradelens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_STOCK, INTEGRATED_COLUMNS, TRADES, WIDE_COLUMNS
-from tradelens.session import run_folder
+from tradelens.session import lasting_folder, output_place, run_folder
 from tradelens.sources.codebooks import save_and_read_back
-from tradelens.sources.database import Database, embedded_url, load_and_verify
-from tradelens.sources.published import read_in_order
+from tradelens.sources.database import Database, embedded_url, load_and_verify, session_database
+from tradelens.sources.published import PublishedTables, read_in_order
 from tradelens.sources.tables import table_path
 from tradelens.streaming.consume import drain_to_files, file_topic, read_sink
 from tradelens.streaming.messages import (parse_trade_messages, publish_messages, quarantine,
@@ -46,14 +49,19 @@ STAGE_THREADS = 4
 
 
 class TradePipeline:
-    """One run of the pipeline over a data folder, writing under its own run folder."""
+    """One run of the pipeline over a data folder, writing under its own run folder.
+
+    With a ``lasting_dir`` the run takes over the code book found there and
+    reads the topic on from where the last run stopped.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                 database: Database | None = None):
+                 database: Database | None = None, lasting_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Workload(spark, data_dir)
         self.run_dir = run_dir or run_folder(spark, "pipeline")
+        self.lasting_dir = lasting_dir or self.run_dir
         self._database = database
 
     @cached_property
@@ -119,7 +127,12 @@ class TradePipeline:
 
     @cached_property
     def codebook(self) -> DataFrame:
-        path = f"{self.run_dir}/codebook"
+        path = f"{self.lasting_dir}/codebook"
+        try:
+            return load_codebook(self.spark, path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         save_codebook(build_codebook(self.batch_part), path)
         return load_codebook(self.spark, path)
 
@@ -133,11 +146,11 @@ class TradePipeline:
         return encode_table(records, self.codebook).select(*encoded_columns(self.codebook))
 
     def consume(self, topic_path: str | None = None) -> DataFrame:
-        """Drain the topic into the stream sink; return the rows the sink holds."""
+        """Add what the topic holds beyond the last run to the stream sink; return all rows of the sink."""
         topic = file_topic(self.spark, topic_path or table_path(self.data_dir, "trade_messages"))
         encoded = self.encoded_stream(topic)
-        sink = f"{self.run_dir}/stream_sink"
-        drain_to_files(encoded, sink, f"{self.run_dir}/checkpoints/stream_sink")
+        sink = f"{self.lasting_dir}/stream_sink"
+        drain_to_files(encoded, sink, f"{self.lasting_dir}/checkpoints/stream_sink")
         return read_sink(self.spark, sink, encoded)
 
     @cached_property
@@ -161,14 +174,24 @@ class TradePipeline:
     def decoded(self) -> DataFrame:
         return decode_table(self.final, self.codebook)
 
-    def publish_marts(self, run_time: dt.datetime | None = None) -> DataFrame:
-        """Write every dashboard mart from the decoded final table, then the catalog."""
+    def publish_marts(self, run_time: dt.datetime | None = None, reports: PublishedTables | None = None) -> DataFrame:
+        """Write every dashboard mart from the decoded final table, then the catalog.
+
+        They replace their earlier versions among the published ``reports``,
+        or stay in the run's folder.
+        """
         run_time = run_time or dt.datetime.now(dt.timezone.utc)
         decoded = self.stage("decoded_final", self.decoded)
-        tables = self.stage_many({f"marts/{name}": build(decoded)
-                                  for name, (build, _) in M.DASHBOARD_MARTS.items()})
-        written = {name: tables[f"marts/{name}"] for name in M.DASHBOARD_MARTS}
-        return self.stage("marts/mart_catalog", mart_catalog(self.spark, written, run_time))
+        marts = {name: build(decoded) for name, (build, _) in M.DASHBOARD_MARTS.items()}
+        if reports is None:
+            tables = self.stage_many({f"marts/{name}": mart for name, mart in marts.items()})
+            written = {name: tables[f"marts/{name}"] for name in marts}
+            return self.stage("marts/mart_catalog", mart_catalog(self.spark, written, run_time))
+        with ThreadPoolExecutor(max_workers=STAGE_THREADS) as pool:
+            written = dict(zip(marts, pool.map(lambda item: reports.write(*item), marts.items())))
+        catalog = reports.write("mart_catalog", mart_catalog(self.spark, written, run_time))
+        reports.publish()
+        return catalog
 
 
 def mart_catalog(spark: SparkSession, marts: dict[str, DataFrame], run_time: dt.datetime) -> DataFrame:
@@ -209,8 +232,12 @@ def encode_batch_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch rows plus every streamed record, encoded, sorted by transaction_id; published to the database."""
-    return TradePipeline(spark, data_dir).publish_final()
+    """Batch rows plus every streamed record, encoded, sorted by transaction_id; published to the database.
+
+    A further run reads the topic on from the last one's checkpoint.
+    """
+    return TradePipeline(spark, data_dir, database=session_database(spark),
+                         lasting_dir=lasting_folder(spark, "trade_stream")).publish_final()
 
 
 def decode_final_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +246,8 @@ def decode_final_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reporting_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every dashboard mart and return the mart catalog."""
-    return TradePipeline(spark, data_dir).publish_marts()
+    """Replace every dashboard mart where readers find them, and return the mart catalog."""
+    return TradePipeline(spark, data_dir).publish_marts(reports=PublishedTables(spark, output_place(spark)))
 
 
 def run_trade_analytics(pipeline: TradePipeline) -> DataFrame:

@@ -24,6 +24,13 @@ def _judged(w: Workload) -> DataFrame:
     return judge_trades(w.raw("trades"), w.dim_customer, w.dim_stock, w.dim_date)
 
 
+def written_clean_trades(w: Workload) -> DataFrame:
+    """The clean trades, written once for jobs that read them more than once."""
+    path = f"{run_folder(w.spark, 'clean_trades')}/clean"
+    clean_trades(_judged(w)).write.parquet(path)
+    return w.spark.read.parquet(path)
+
+
 def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean trades and the quarantine with the broken rules; return the clean ones."""
     folder = run_folder(spark, "clean_trades")
@@ -62,9 +69,7 @@ def portfolio_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades far outside what the same customer traded on earlier days."""
-    path = f"{run_folder(spark, 'unusual_trades')}/clean"
-    clean_trades(_judged(Workload(spark, data_dir))).write.parquet(path)  # read twice below
-    return P.unusual_trades(spark.read.parquet(path))
+    return P.unusual_trades(written_clean_trades(Workload(spark, data_dir)))
 
 
 def predict_account_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +87,16 @@ _REGULAR = r"""
            CASE WHEN NOT isnan(cumulative_portfolio_value) THEN cumulative_portfolio_value END
                AS cumulative_portfolio_value
     FROM trades"""
-_CLEAN = f"""WITH regular AS ({_REGULAR}), clean AS (
+CLEAN_CTES = f"""WITH regular AS ({_REGULAR}), clean AS (
     SELECT * FROM regular
     WHERE transaction_id IN (SELECT transaction_id FROM regular GROUP BY 1 HAVING COUNT(*) = 1)
       AND customer_id IN (SELECT customer_id FROM dim_customer)
       AND stock_ticker IN (SELECT stock_ticker FROM dim_stock) AND timestamp IN (SELECT date FROM dim_date)
       AND transaction_type IN ('BUY', 'SELL') AND quantity >= 0
       AND coalesce(average_trade_size, 0) >= 0 AND coalesce(cumulative_portfolio_value, 0) >= 0)"""
-CLEAN_TRADES_SQL = f"{_CLEAN} SELECT * FROM clean"
+CLEAN_TRADES_SQL = f"{CLEAN_CTES} SELECT * FROM clean"
 
-UNUSUAL_TRADES_SQL = f"""{_CLEAN}, compared AS (
+UNUSUAL_TRADES_SQL = f"""{CLEAN_CTES}, compared AS (
     SELECT *, COUNT(*) OVER past AS earlier_trades, AVG(quantity) OVER past AS usual_quantity,
            CASE WHEN MIN(quantity) OVER past < MAX(quantity) OVER past
                 THEN stddev_samp(quantity) OVER past END AS s
@@ -101,7 +106,7 @@ UNUSUAL_TRADES_SQL = f"""{_CLEAN}, compared AS (
            usual_quantity, (quantity - usual_quantity) / s AS z_score
     FROM compared WHERE earlier_trades > 10 AND abs((quantity - usual_quantity) / s) > 3"""
 
-_POSITIONS = f"""{_CLEAN}, sheet AS (
+_POSITIONS = f"""{CLEAN_CTES}, sheet AS (
     SELECT date, stock_ticker, CAST(price AS DECIMAL(18, 4)) AS price
     FROM (UNPIVOT daily_trade_prices ON COLUMNS(* EXCLUDE (date)) INTO NAME stock_ticker VALUE price)
     WHERE price > 0 AND NOT isnan(price)),

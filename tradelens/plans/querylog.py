@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelens.plans.questions import QUESTION_PLANS
 from tradelens.plans.workload import Workload
 from tradelens.session import run_folder
-from tradelens.sources.database import Database, embedded_url
+from tradelens.sources.database import Database, session_database
 
 log = logging.getLogger(__name__)
 OFFSET = r"([+-][0-9]{2}:?[0-9]{2}|Z)$"
@@ -105,12 +105,11 @@ def log_question_answers(tables: Workload, run_id: str, run_time: dt.datetime, f
 
 
 def log_question_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the fifteen questions under a new run id and log the run."""
+    """Answer the fifteen questions under a new run id and add the run to the log of earlier ones."""
     folder = run_folder(spark, "question_answers")
     now = dt.datetime.now(dt.timezone.utc)
     run_id = f"manual__{now.isoformat()}"
-    db = Database(spark, embedded_url(folder))
-    return log_question_answers(Workload(spark, data_dir), run_id, now, folder, db)
+    return log_question_answers(Workload(spark, data_dir), run_id, now, folder, session_database(spark))
 
 
 # Reference SQL (DuckDB) for the flattened log and the per-run summary.

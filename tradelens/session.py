@@ -56,19 +56,32 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared root."""
-    path = f"{shared_root(spark)}/tradelens/{job}/{uuid.uuid4().hex}"
+def _made(path: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared root."""
+    return _made(f"{shared_root(spark)}/tradelens/{job}/{uuid.uuid4().hex}")
+
+
 def output_place(spark: SparkSession) -> str:
     """Folder for published tables: the setting ``spark.tradelens.output.dir``, else a new folder."""
     return spark.conf.get("spark.tradelens.output.dir", None) or run_folder(spark, "reports")
 
 
+def lasting_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps what its next run goes on from, such as a stream's checkpoint.
+
+    It lies beside the published tables. Without ``spark.tradelens.output.dir``
+    each run gets a new folder and starts afresh.
+    """
+    place = spark.conf.get("spark.tradelens.output.dir", None)
+    return _made(f"{place.rstrip('/')}/jobs/{job}") if place else run_folder(spark, job)
+
+
 def local_path(path: str) -> str:
     """Path without a ``file:`` scheme, for libraries that need a plain path."""
     return path.removeprefix("file:")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tradelens.functions.exprs import nan_to_null
-from tradelens.session import local_path
+from tradelens.session import lasting_folder, local_path
 
 
 def embedded_url(folder: str, name: str = "tradelens") -> str:
@@ -71,6 +71,12 @@ class Database:
         return self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database that the setting ``spark.tradelens.database.url`` names, else an embedded one that lasts."""
+    url = spark.conf.get("spark.tradelens.database.url", None)
+    return Database(spark, url or embedded_url(lasting_folder(spark, "database")))
+
+
 def load_and_verify(db: Database, tables: dict[str, DataFrame]) -> DataFrame:
     """Replace each table in the database and count rows in the source and read back."""
     spark = db.spark

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.session import run_folder
+from tradelens.session import lasting_folder
 from tradelens.sources.tables import table_path
 from tradelens.streaming.consume import drain_to_files, file_topic, read_sink
 from tradelens.streaming.messages import RECORD_JSON, payload_kind
@@ -54,7 +54,7 @@ def live_trade_volume(spark: SparkSession, topic_path: str, folder: str) -> Data
 
 def live_trade_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly view of the whole trade topic."""
-    return live_trade_volume(spark, table_path(data_dir, "trade_messages"), run_folder(spark, "live_trade_volume"))
+    return live_trade_volume(spark, table_path(data_dir, "trade_messages"), lasting_folder(spark, "live_trade_volume"))
 
 
 # Reference SQL (DuckDB) over the raw topic.
