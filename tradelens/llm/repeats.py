@@ -77,8 +77,8 @@ def _rows(keys: np.ndarray, docs: np.ndarray, hashes: np.ndarray, settled: bool)
             for part in np.split(order, cuts) if len(part)]
 
 
-def _blocks(frames: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Documents and hashes of all windows, some millions at a time."""
+def _blocks(frames: Iterator[pd.DataFrame], size: int, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and hashes of all windows, about ``block`` at a time."""
     docs, hashes, held = [], [], 0
     for frame in frames:
         for doc_id, text in zip(frame["doc_id"], frame["text"]):
@@ -86,7 +86,7 @@ def _blocks(frames: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndar
             docs.append(np.full(len(found), doc_id, np.int64))
             hashes.append(found)
             held += len(found)
-            if held >= BLOCK_WINDOWS:
+            if held >= block:
                 yield np.concatenate(docs), np.concatenate(hashes)
                 docs, hashes, held = [], [], 0
     if held:
@@ -96,16 +96,17 @@ def _blocks(frames: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndar
 def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``(doc_id, hashes)``: for each document the windows that also start in one with a smaller id.
 
-    ``hashes`` lists packed 64-bit hashes. Documents without such windows have
-    no row; rows without ``doc_id`` neither repeat others nor are repeated.
+    ``hashes`` lists their hashes as signed numbers. Documents without such
+    windows have no row; rows without ``doc_id`` neither repeat others nor are
+    repeated.
     """
     prepare_workers()
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
+    buckets, block = 1 + total // BUCKET_BYTES, BLOCK_WINDOWS
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs, hashes in _blocks(frames, size):
+        for docs, hashes in _blocks(frames, size, block):
             order, owners = first_owners(hashes, docs)
             docs, hashes = docs[order], hashes[order]
             new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
@@ -128,14 +129,11 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             order, owners = first_owners(all_hashes, all_docs)
             order = order[all_docs[order] > owners]
             docs, hashes = np.append(docs, all_docs[order]), np.append(hashes, all_hashes[order])
-        order = np.argsort(docs, kind="stable")
-        cuts = np.flatnonzero(np.diff(docs[order])) + 1
-        return pd.DataFrame([(int(docs[part[0]]), hashes[part].tobytes())
-                             for part in np.split(order, cuts) if len(part)], columns=["doc_id", "hashes"])
+        return pd.DataFrame({"doc_id": docs, "hash": hashes.view(np.int64)})
 
     return (texts.mapInPandas(send, "bucket long, settled boolean, docs binary, hashes binary")
-            .groupBy("bucket").applyInPandas(settle, "doc_id long, hashes binary")
-            .groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")))
+            .groupBy("bucket").applyInPandas(settle, "doc_id long, hash long")
+            .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
 
 
 def cut_spans(text: str | None, hashes: np.ndarray, size: int = WINDOW_WORDS) -> tuple:
@@ -155,7 +153,7 @@ def cut_spans(text: str | None, hashes: np.ndarray, size: int = WINDOW_WORDS) ->
 def _cut_column(text: Column, hashes: Column, size: int) -> Column:
     @F.pandas_udf("n_words long, n_removed long, starts array<long>, stops array<long>, kept string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [cut_spans(t, np.frombuffer(b"" if h is None else b"".join(h), np.uint64), size)
+        rows = [cut_spans(t, np.array([] if h is None else h, np.int64).view(np.uint64), size)
                 for t, h in zip(texts, found)]
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "starts", "stops", "kept"])
     return cut(text, hashes)
