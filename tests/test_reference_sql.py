@@ -132,6 +132,8 @@ CASES = [
 ]
 
 FOLDERS = ["sf0.001", "odd"]
+# Sorted by an id that repeats, so equal ids may come in any order.
+TIED = {"consume_trade_stream"}
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
@@ -147,6 +149,6 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, folder, name, job, sql):
     path, con = folder
-    sorts = re.search(r"ORDER BY[^()]*$", sql) is not None
+    sorts = name not in TIED and re.search(r"ORDER BY[^()]*$", sql) is not None
     rows = assert_same(job(spark, path), con, sql, ordered=sorts)
     assert rows >= 0
