@@ -7,9 +7,12 @@ to the plane between the two pivots is within the bound; only then a copy goes
 to that cell. Each pair of cells meets in one of them, so every pair of vectors
 is compared at most once, and cells are joined independently.
 
-Equal vectors are joined as one with a weight. Large cells are cut into blocks
-of bounded size that are compared block against block. A block returns counts
-and a spanning forest of its links, never the pairs of a dense group.
+Only vectors with one label can link. A label that fits into one block is one
+cell; a larger one gets a pivot for each block that it fills, so cells stay
+about as large as blocks. Those that are larger still are cut, and compared
+block against block. Equal vectors are joined as one with a weight. A block
+returns counts and a spanning forest of its links, never the pairs of a dense
+group.
 """
 
 from __future__ import annotations
@@ -23,12 +26,12 @@ from tradelens.llm.components import connected_components
 from tradelens.llm.staging import read_table, prepare_workers, stage
 
 MIN_COSINE = 0.93
-#: An odd number, so that each cell receives copies from equally many others.
-PIVOTS = 9
-#: Vectors of one side of a block.
-BLOCK_ROWS = 2048
-#: Rows whose cosines with a block are held at once.
-STRIPE = 256
+#: Vectors of one side of a block, in bytes.
+BLOCK_BYTES = 4 << 20
+#: Pivots of all labels together, which every task holds. Beyond that cells outgrow a block.
+MAX_PIVOTS = 4096
+#: Cosines that are held at once.
+STRIPE_CELLS = 1 << 22
 SLACK = 1e-9
 
 
@@ -59,33 +62,55 @@ def block_links(left: np.ndarray, right: np.ndarray, same: bool, min_cosine: flo
     With ``same`` both sides are the same rows, and each pair counts once for each end.
     """
     n_left, n_right = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
-    parent = list(range(len(left) if same else len(left) + len(right)))
     shift = 0 if same else len(left)
-    forest = []
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for start in range(0, len(left), STRIPE):
-        linked = left[start:start + STRIPE] @ right.T >= min_cosine
+    group, forest = np.arange(shift + len(right)), []
+    stripe = max(1, STRIPE_CELLS // len(right))
+    for start in range(0, len(left), stripe):
+        linked = left[start:start + stripe] @ right.T >= min_cosine
         if same:
             own = np.arange(len(linked))
             linked[own, start + own] = False
-        n_left[start:start + STRIPE] = linked @ right_weight
+        n_left[start:start + stripe] = linked @ right_weight
         if not same:
-            n_right += left_weight[start:start + STRIPE] @ linked
-        for row, column in zip(*np.nonzero(linked)):
-            a, b = root(start + int(row)), root(shift + int(column))
-            if a != b:
-                parent[a] = b
-                forest.append((start + int(row), int(column)))
+            n_right += left_weight[start:start + stripe] @ linked
+        for row in np.flatnonzero(n_left[start:start + stripe]):
+            columns = np.flatnonzero(linked[row])
+            # one link to each group that the row touches joins them all
+            groups, first = np.unique(group[shift + columns], return_index=True)
+            for other, column in zip(groups, columns[first]):
+                if other != group[start + row]:
+                    forest.append((start + int(row), int(column)))
+                    group[group == other] = group[start + row]
     return n_left, n_right, forest
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, n_pivots: int = PIVOTS) -> DataFrame:
+def choose_pivots(groups: DataFrame) -> dict[tuple[str, int], np.ndarray]:
+    """For each label and vector length that fill several blocks as many pivots, an odd number of them.
+
+    With an odd number each cell receives copies from equally many others.
+    """
+    large = (groups.groupBy("label", "size").agg(F.count("*").alias("n")).withColumn(
+        "pivots", F.ceil(F.col("n") * F.col("size") * 8 / BLOCK_BYTES)).where("pivots > 1")
+        .orderBy(F.desc("pivots"), "label", "size").limit(MAX_PIVOTS // 3).collect())
+    if not large:
+        return {}
+    scale = min(1.0, MAX_PIVOTS / sum(r.pivots for r in large))
+    wanted = {(r.label, r["size"]): max(3, int(r.pivots * scale) // 2 * 2 + 1) for r in large}
+    rates = groups.sparkSession.createDataFrame(
+        [(*key, min(1.0, (2 * wanted[key] + 20) / r.n)) for key, r in zip(wanted, large)], "label string, size int, rate double")
+    chance = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
+    sample = groups.join(F.broadcast(rates), ["label", "size"]).where(chance < F.col("rate"))
+    found: dict[tuple[str, int], list] = {}
+    for r in sample.select("label", "size", "key", "embedding").collect():
+        found.setdefault((r.label, r["size"]), []).append((r.key, r.embedding))
+    pivots = {}
+    for key, rows in found.items():
+        units = np.unique(unit(pd.Series([e for _, e in sorted(rows)][:wanted[key]])), axis=0)
+        pivots[key] = units[:len(units) - (len(units) + 1) % 2]
+    return pivots
+
+
+def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors (vec_id, embedding, label)``.
 
     Vectors with equal labels link at a cosine of ``min_cosine`` or more. Those
@@ -94,46 +119,45 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, n_pivots: i
     the other vectors linked directly, ``component_id`` is the smallest
     ``vec_id`` that links lead to, and the vector with that id is kept. Rows
     that repeat a ``vec_id`` count as vectors of their own; rows without
-    ``vec_id`` are returned without links. Other columns are ignored.
+    ``vec_id`` are returned without links. An empty table gives an empty
+    result. Other columns are ignored.
     """
     prepare_workers()
-    spark = vectors.sparkSession
     part = lambda check: lambda x: check(x.cast("double"))
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull()
               & F.forall("embedding", part(lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
               & F.exists("embedding", part(lambda x: x != 0)))
     rows = vectors.select("vec_id", "embedding", "label")
+    # the key tells different vectors with one id apart
     groups = stage(rows.where(usable).groupBy("label", "embedding")
-                   .agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
-                   .withColumn("size", F.size("embedding")), "distinct-vectors")
-    chosen = groups.orderBy(F.xxhash64("id"), "id").limit(n_pivots * 4).select("embedding", "size").collect()
-    sizes = {row["size"] for row in chosen}
-    pivots = {size: np.unique(unit(pd.Series([r.embedding for r in chosen if r["size"] == size])), axis=0)[:n_pivots]
-              for size in sizes}
-    pivots = {size: p[:len(p) - (len(p) + 1) % 2] for size, p in pivots.items()}
+                   .agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("weight"))
+                   .select("label", "embedding", "id", F.xxhash64("label", "embedding").alias("key"), "weight",
+                           F.size("embedding").alias("size")), "distinct-vectors")
+    typed = groups.select(F.col("label").cast("string"), F.col("embedding").cast("array<double>"), "id", "key", "weight", "size")
+    pivots = choose_pivots(typed)
 
     def assign(batches):
         for batch in batches:
-            for size, part in batch.groupby("size"):
-                cells = pivots.get(size)
-                if cells is None:  # rare lengths share one cell
-                    cells = np.eye(1, size)
-                home, copies = home_and_copies(unit(part.embedding), cells, min_cosine)
+            for key, part in batch.groupby(["label", "size"]):
+                if key not in pivots:
+                    yield part.assign(cell=0, guest=False)
+                    continue
+                home, copies = home_and_copies(unit(part.embedding), pivots[key], min_cosine)
                 row, cell = np.nonzero(copies)
                 yield pd.concat([part.assign(cell=home, guest=False), part.iloc[row].assign(cell=cell, guest=True)])
 
-    columns = "label string, embedding array<double>, id long, weight long, size int, cell int, guest boolean"
-    typed = groups.select(F.col("label").cast("string"), F.col("embedding").cast("array<double>"), "id", "weight", "size")
-    cells = typed.mapInPandas(assign, columns)
-    cells = stage(cells, "vector-cells")
+    columns = ("label string, embedding array<double>, id long, key long, weight long, size int, cell int, "
+               "guest boolean")
+    cells = stage(typed.mapInPandas(assign, columns) if pivots else typed.withColumns(
+        {"cell": F.lit(0), "guest": F.lit(False)}), "vector-cells")
     key = ["label", "size", "cell"]
     counts = cells.groupBy(*key).agg(*[
-        F.ceil(F.count_if(who) / BLOCK_ROWS).cast("int").alias(name)
+        F.ceil(F.count_if(who) * F.col("size") * 8 / BLOCK_BYTES).cast("int").alias(name)
         for name, who in (("homes", ~F.col("guest")), ("guests", F.col("guest")))])
-    placed = cells.join(F.broadcast(counts), key)  # a row per label and pivot
+    placed = cells.join(counts, key)
 
     # home blocks meet each other (a <= b) and every guest block
-    block = F.pmod(F.xxhash64("id"), F.when(F.col("guest"), F.col("guests")).otherwise(F.col("homes"))).cast("int")
+    block = F.pmod(F.xxhash64("key"), F.when(F.col("guest"), F.col("guests")).otherwise(F.col("homes"))).cast("int")
     own = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda other: F.struct(
         F.least(other, F.col("block")).alias("a"), F.greatest(other, F.col("block")).alias("b")))
     hosts = F.when(F.col("guests") > 0, F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda other: F.struct(
@@ -142,7 +166,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, n_pivots: i
         other.alias("a"), (-1 - F.col("block")).alias("b"))))
     met = (placed.withColumn("block", block)
            .withColumn("pair", F.explode(F.when(F.col("guest"), visits).otherwise(F.concat(own, hosts))))
-           .select(*key, "id", "weight", "embedding", "guest", "block", "pair.a", "pair.b"))
+           .select(*key, "id", F.col("key").alias("row"), "weight", "embedding", "guest", "block", "pair.a", "pair.b"))
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
         a, b = int(part.a.iloc[0]), int(part.b.iloc[0])
@@ -150,19 +174,24 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, n_pivots: i
         left = part[(part.block == a) & ~part.guest]
         right = left if a == b else part[part.guest] if b < 0 else part[(part.block == b) & ~part.guest]
         if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": [], "n": []})
+            return pd.DataFrame([], columns=["a", "row", "b", "other", "n"])
         units = unit(left.embedding)
         n_left, n_right, forest = block_links(units, units if a == b else unit(right.embedding), a == b, min_cosine,
                                               left.weight.to_numpy(), right.weight.to_numpy())
-        ids, others = left.id.to_numpy(), right.id.to_numpy()
-        found = [(i, None, n) for i, n in [*zip(ids, n_left), *zip(others, n_right)] if n]
-        found += [(ids[x], others[y], 0) for x, y in forest]
-        return pd.DataFrame(found, columns=["a", "b", "n"]).astype({"b": "Int64"})
-
-    found = stage(met.groupBy(*key, "a", "b").applyInPandas(join, "a long, b long, n long"), "vector-links")
-    linked = connected_components(found.where("b IS NOT NULL"))
-    degrees = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-    known = stage(groups.join(degrees, "id", "left").join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        ends, others = list(zip(left.id, left.row)), list(zip(right.id, right.row))
+        found = [(*end, None, None, n) for end, n in [*zip(ends, n_left), *zip(others, n_right)] if n]
+        found += [(*ends[x], *others[y], 0) for x, y in forest]
+        # as objects first: numbers beside nulls would lose digits
+        return pd.DataFrame(found, columns=["a", "row", "b", "other", "n"], dtype=object).astype("Int64")
+
+    found = stage(met.groupBy(*key, "a", "b").applyInPandas(join, "a long, row long, b long, other long, n long"),
+                  "vector-links")
+    # nodes sort by id first, so a component is named by its smallest id
+    end = lambda id, row: F.struct(F.col(id).alias("id"), F.col(row).alias("key"))
+    linked = connected_components(found.where("b IS NOT NULL").select(end("a", "row").alias("a"), end("b", "other").alias("b")))
+    linked = linked.select("node.id", "node.key", F.col("component.id").alias("component"))
+    degrees = found.where("b IS NULL").groupBy(F.col("a").alias("id"), F.col("row").alias("key")).agg(F.sum("n").alias("n"))
+    known = stage(groups.join(degrees, ["id", "key"], "left").join(linked, ["id", "key"], "left").select(
         "label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id")), "vector-groups")
     # null vectors and labels equal nothing, so they stay alone; so do unusable ones, which have no group
