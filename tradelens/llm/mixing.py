@@ -5,21 +5,31 @@ Iterative proportional fitting scales the cells' sampling rates until the
 totals of every source, language and topic meet their quotas. Then each
 document is drawn with its cell's rate by a hash of its id, or of its text if
 it has none, so the same documents are drawn again in a repeated run.
+
+Shares that the caller names are met exactly: where a group is too small for
+its share, less is drawn of all the others. Without named shares the mix leans
+towards small groups as far as they last.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.staging import read_table, stage
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("source", "lang", "topic")
 #: Share of all tokens to draw, as far as the quotas allow.
 KEEP = 0.7
 #: Shares are the natural ones to this power: 1 leaves the mix as it is, 0 makes all groups equal.
 TEMPER = 0.85
 SWEEPS, TOLERANCE = 6, 0.01
+#: Sweeps for named shares, which have to be met.
+EXACT_SWEEPS = 30
 SEED = 17
 #: Text parts that tell a document's topic; the first that fits counts.
 TOPICS = {"licence": ("licensed under", "License", "Copyright"), "table": (" | ",), "contact": ("@",)}
@@ -46,42 +56,52 @@ def tempered_shares(cells: DataFrame, dimension: str, power: float = TEMPER) ->
 def sampling_rates(cells: DataFrame, shares: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
     """``cells (source, lang, topic, tokens)`` with a ``rate`` between 0 and 1.
 
-    ``shares`` has a table ``(<dimension>, share)`` per dimension; what is
-    missing from it isn't drawn. A group with fewer tokens than its share asks
-    for is drawn whole as far as its other groups allow.
+    ``shares`` has a table ``(<dimension>, share)`` for some dimensions; what
+    is missing from it isn't drawn, and the others keep their natural shares.
+    Then the total is at most ``keep``, and lower if a cell would otherwise be
+    drawn more than whole. Without ``shares`` a group with fewer tokens than
+    its share asks for is drawn whole as far as its other groups allow.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     quotas, sums = {}, {}
     for name in DIMENSIONS:
-        wanted = (shares or {}).get(name)
-        wanted = tempered_shares(cells, name) if wanted is None else wanted
         held = cells.groupBy(name).agg(F.sum("tokens").alias("held"))
+        wanted = (shares or {}).get(name)
+        if wanted is None:
+            wanted = tempered_shares(cells, name, 1.0 if shares else TEMPER)
+        quota = F.col("share") * keep * total
         quotas[name] = stage(held.join(wanted, name).select(
-            name, F.least(F.col("held"), F.col("share") * keep * total).alias("quota")), "mix-quotas")
+            name, (quota if shares else F.least("held", quota)).alias("quota")), "mix-quotas")
         sums[name] = quotas[name].agg(F.sum("quota")).first()[0] or 0.0
     least = min(sums.values())
 
-    rated = cells.withColumn("rate", F.lit(float(keep)))
-    for _ in range(SWEEPS):
+    rated, worst = cells.withColumn("rate", F.lit(float(keep))), 0.0
+    for _ in range(EXACT_SWEEPS if shares else SWEEPS):
         error = F.lit(0.0)
         for name in DIMENSIONS:
             drawn = rated.groupBy(name).agg(F.sum(F.col("tokens") * F.col("rate")).alias("drawn"))
             scale = drawn.join(quotas[name], name, "left").select(
                 name, F.coalesce(F.try_divide(F.col("quota") * (least / max(sums[name], 1e-9)), F.col("drawn")),
                                  F.lit(0.0)).alias(f"scale_{name}"))
-            rated = rated.join(scale, name).withColumn("rate", F.least(F.lit(1.0), F.col("rate") * F.col(f"scale_{name}")))
-            error = F.greatest(error, F.when(F.col("rate").between(1e-9, 1 - 1e-9),
-                                             F.abs(F.col(f"scale_{name}") - 1)).otherwise(0.0))
+            rate = F.col("rate") * F.col(f"scale_{name}")
+            rated = rated.join(scale, name).withColumn("rate", rate if shares else F.least(F.lit(1.0), rate))
+            free = F.col("rate") > 0 if shares else F.col("rate").between(1e-9, 1 - 1e-9)
+            error = F.greatest(error, F.when(free, F.abs(F.col(f"scale_{name}") - 1)).otherwise(0.0))
         swept = stage(rated.select(*DIMENSIONS, "tokens", "rate", error.alias("error")), "mix-rates")
         rated = swept.drop("error")
-        if (swept.agg(F.max("error")).first()[0] or 0.0) < TOLERANCE:
+        worst, highest = swept.agg(F.max("error"), F.max("rate")).first()
+        if (worst or 0.0) < TOLERANCE:
             break
-    return rated
+    else:
+        log.warning("the mix still misses a quota by %.1f%% after the last sweep", 100 * worst)
+    return rated.withColumn("rate", F.col("rate") / max(1.0, highest)) if shares and highest else rated
 
 
 def _groups(docs: DataFrame) -> dict[str, Column]:
+    """Source, language and topic of each document; the topic is the table's own if it has such a column."""
+    known = F.coalesce(F.col("topic").cast("string"), F.lit("")) if "topic" in docs.columns else None
     return {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")),
-            "topic": topic(F.coalesce("text", F.lit("")))}
+            "topic": topic(F.coalesce("text", F.lit(""))) if known is None else known}
 
 
 def _tokens() -> Column:
@@ -113,8 +133,9 @@ def _chance(tokens: Column, text_key: Column) -> Column:
 def mix_documents(docs: DataFrame, shares: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
     """``(doc_id, source, lang, topic, tokens, rate)`` of the documents drawn from ``docs``.
 
-    Null sources and languages are a group like others. Other columns are
-    ignored. Rows that repeat an id and a token count are drawn together, and
+    Null sources and languages are a group like others. A column ``topic``
+    tells topics; without one they are told by parts of the text. Other columns
+    are ignored, and an empty table gives an empty mix. Rows that repeat an id and a token count are drawn together, and
     so are rows without ``doc_id`` that repeat a text.
     """
     counted = _counted(docs)
