@@ -6,7 +6,9 @@ own limits from quantile sketches. Sketches merge, so those of a language are
 made from those of its sources, without a second pass, and keep a small source
 from judging by a few documents of its own. Junk lies above what is normal, so
 limits are made from the lower quarter of the documents only: a source that is
-half junk doesn't lift its own limits.
+half junk doesn't lift its own limits. One that is nothing but junk could, so
+no source may stray from its language by more than a few times what is normal
+there.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ MAX_REPEAT_PERCENT = 50
 LOW, HIGH = 0.05, 0.25
 #: A document fails if a measure lies above the higher quantile by this many times the distance between the two.
 FENCE = 8.0
+#: A source's own limit lies at most this many times as far above its language's quantile as the language's limit.
+CEILING = 3.0
 #: Sources with fewer documents in a language have no limits of their own.
 MIN_DOCUMENTS = 20
 #: Measures, and the least distance between the quantiles that counts: what less than that adds is never junk.
@@ -73,19 +77,20 @@ def measure(docs: DataFrame) -> DataFrame:
 def limits(measured: DataFrame) -> DataFrame:
     """Upper limits per ``(lang, source)`` of the measures of ``measured``.
 
-    A limit is the wider one of the source's own and its language's; small
-    sources only have their language's.
+    A limit is the wider one of the source's own and its language's, up to a
+    ceiling that the language sets; small sources only have their language's.
     """
     sketches = stage(measured.groupBy("lang", "source").agg(
         F.count("*").alias("documents"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]), "quality-sketches")
     languages = sketches.groupBy("lang").agg(
         *[F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in MEASURES])
 
-    def fence(sketch: str, least: float) -> Column:
+    def fence(sketch: str, least: float, times: float = FENCE) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (LOW, HIGH))
-        return high + FENCE * F.greatest(high - low, F.lit(least))
+        return high + times * F.greatest(high - low, F.lit(least))
 
-    own = lambda name, least: F.when(F.col("documents") >= MIN_DOCUMENTS, fence(name, least))
+    own = lambda name, least: F.when(F.col("documents") >= MIN_DOCUMENTS, F.least(
+        fence(name, least), fence(f"lang_{name}", least, CEILING * FENCE)))
     return sketches.join(languages, "lang").select(
         "lang", "source", *[F.greatest(own(name, least), fence(f"lang_{name}", least)).alias(f"max_{name}")
                             for name, least in MEASURES.items()])
