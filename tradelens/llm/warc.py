@@ -1,9 +1,10 @@
 """WARC archives: a writer that stores equal payloads once, and a splittable reader.
 
 Each record is a gzip member of its own, so an archive can be read from any
-offset. A task gets a byte range, looks for the gzip magic number, accepts a
-candidate only if its first bytes decode to a WARC header, and owns every
-record that starts inside its range, also one that ends beyond it.
+offset. A task gets a byte range, looks for the gzip magic number, and owns every
+record that starts inside its range, also one that ends beyond it. A candidate
+counts only if it decodes to a record with others right behind it: a page can
+be an archive itself, whose records look real but lead nowhere.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 14
+#: How far records must follow each other behind a candidate, or to the archive's end.
+CONFIRM_BYTES = 16 << 20
 READ_BATCH = 16 << 20
 
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -77,25 +80,37 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
+def _unpacked(file, place: int) -> Iterator[tuple[bytes, int]]:
+    """Pieces of the gzip member at ``place``, each with the place that reading has reached."""
+    file.seek(place)
+    unpacker = zlib.decompressobj(31)
+    while not unpacker.eof:
+        chunk = file.read(CHUNK)
+        if not chunk:
+            raise EOFError("the archive ends inside a record")
+        place += len(chunk)
+        piece = unpacker.decompress(chunk)
+        yield piece, place - len(unpacker.unused_data)
+
+
 def records(file, start: int, stop: int) -> Iterator[bytes]:
     """Uncompressed records whose gzip member starts in ``[start, stop)`` of ``file``."""
-    place = _next_member(file, start, stop)
+    place = _next_record(file, start, stop, known=start == 0)
     while place is not None:
-        file.seek(place)
-        unpacker, parts = zlib.decompressobj(31), []
-        while not unpacker.eof:
-            chunk = file.read(CHUNK)
-            if not chunk:
-                raise EOFError("the archive ends inside a record")
-            place += len(chunk)
-            parts.append(unpacker.decompress(chunk))
-        place -= len(unpacker.unused_data)
+        parts = []
+        for piece, place in _unpacked(file, place):
+            parts.append(piece)
         yield b"".join(parts)
-        place = _next_member(file, place, stop)
+        place = _next_record(file, place, stop, known=True)
 
 
-def _next_member(file, start: int, stop: int) -> int | None:
-    """Offset of the first record at or after ``start`` and before ``stop``."""
+def _next_record(file, start: int, stop: int, known: bool) -> int | None:
+    """Offset of the first record at or after ``start`` and before ``stop``.
+
+    ``known`` says that a record may be taken for real if it is right there.
+    """
+    if known and start < stop and _record_end(file, start, whole=False):
+        return start
     while start < stop:
         file.seek(start)
         chunk = file.read(CHUNK)
@@ -106,18 +121,35 @@ def _next_member(file, start: int, stop: int) -> int | None:
             start += len(chunk) - len(GZIP_MAGIC) + 1
             continue
         start += found
-        if start < stop and _is_record(file, start):
+        if start < stop and _leads_on(file, start):
             return start
         start += 1
     return None
 
 
-def _is_record(file, place: int) -> bool:
-    file.seek(place)
+def _record_end(file, place: int, whole: bool = True) -> int | None:
+    """Where the record at ``place`` ends, or how far its beginning reaches; null if none is there."""
+    head = b""
     try:
-        return zlib.decompressobj(31).decompress(file.read(CHUNK), len(VERSION)) == VERSION
-    except zlib.error:
-        return False
+        for piece, end in _unpacked(file, place):
+            head = head if len(head) >= len(VERSION) else head + piece
+            if len(head) >= len(VERSION) and not (whole and head.startswith(VERSION)):
+                break
+    except (zlib.error, EOFError):
+        return None
+    return end if head.startswith(VERSION) else None
+
+
+def _leads_on(file, place: int) -> bool:
+    """Whether records follow each other from ``place`` on."""
+    far = place + CONFIRM_BYTES
+    while place is not None and place < far:
+        place = _record_end(file, place)
+        if place is not None:
+            file.seek(place)
+            if not file.read(1):
+                return True
+    return place is not None
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -168,7 +200,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every record of ``archives (path, length)``, see ``RECORD_SCHEMA``.
 
-    Revisits have no payload, but its size and digest.
+    Revisits have no payload, but its size and digest. Pages that are archives
+    themselves may have up to ``CONFIRM_BYTES``, if a range starts inside them.
     """
     prepare_workers()
 
