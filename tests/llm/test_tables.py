@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,52 @@ def test_mix_draws_rows_without_id_by_their_text(spark):
     assert {r.doc_id for r in kept} == {r.doc_id for r in drawn}
 
 
+def _shares(drawn, name):
+    """Share of the drawn tokens that each group of a dimension has."""
+    total = drawn.agg(F.sum("tokens")).first()[0]
+    return {r[0]: r[1] / total for r in drawn.groupBy(name).agg(F.sum("tokens")).collect()}
+
+
+@pytest.mark.parametrize("keep", [0.3, 0.7])
+def test_the_mix_has_the_shares_it_was_given(spark, keep):
+    # German is scarce, and its documents nearly all come from one source
+    counts = {("en", "web"): 9000, ("en", "books"): 5000, ("fr", "web"): 4000, ("fr", "books"): 900, ("de", "web"): 150,
+              ("de", "books"): 2500}
+    rows = [(f"{lang} {source} {n}", "one two three " * (n % 3 + 1), lang, source, "news" if n % 4 else "law")
+            for (lang, source), count in counts.items() for n in range(count)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string, topic string")
+    want = {"lang": {"en": 0.4, "fr": 0.3, "de": 0.3}, "source": {"web": 0.5, "books": 0.5}}
+    shares = {name: spark.createDataFrame(list(groups.items()), f"{name} string, share double") for name, groups in want.items()}
+    drawn = mix_documents(docs, shares, keep).cache()
+    for name, groups in want.items():
+        assert _shares(drawn, name) == pytest.approx(groups, abs=0.02)
+    assert _shares(drawn, "topic") == pytest.approx({"news": 0.75, "law": 0.25}, abs=0.02)
+    assert drawn.agg(F.max("rate")).first()[0] <= 1 and drawn.count() > 2000
+
+
+def test_a_source_of_nothing_but_junk_loses_it(spark):
+    # made-up texts: junk has symbols between its words
+    rng = random.Random(8)
+    words = lambda: [rng.choice("sun moon tree road house river cloud stone".split()) + str(rng.randrange(999)) for _ in range(80)]
+    rows = [(n, " ".join(words()), "en", f"clean{n % 2}") for n in range(200)]
+    rows += [(1000 + n, " #$%& ".join(words()), "en", "junk") for n in range(50)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(200))
+
+
+def test_quality_counts_follow_their_definitions(spark):
+    texts = ["a b c a b c\n#x $ y\n\n a b c\n#x $ y", "\n\n", "one", None, "q q q q", "é\u00a0b *\x1c|\t< >\x0b%"]
+    docs = spark.createDataFrame([(n, t, "en", "s") for n, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    for r in judge_quality(docs).collect():
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
+
+
 def test_junk_does_not_lift_the_limits_of_its_source(spark):
     # made-up texts: junk has symbols between its words, formulas have fewer, but in every document
     rng = random.Random(7)
@@ -89,6 +136,16 @@ def test_rules_come_before_the_list(spark):
         0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow"}
 
 
+@pytest.mark.parametrize("broadcast_blocks", [1, 1 << 17])
+def test_listed_addresses_equal_a_plain_search(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr("tradelens.llm.url_filter.MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    listed = {f"site{n}.example/page" for n in range(0, 4000, 7)}
+    pages = spark.createDataFrame([(n, f"https://site{n}.example/page") for n in range(4000)], "page_id long, url string")
+    judged = judge_urls(pages, (), spark.createDataFrame([(a,) for a in listed], "address string"))
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == set(range(0, 4000, 7))
+    assert judged.count() == 4000 and judge_urls(pages.limit(0), (), pages.select(F.col("url").alias("address"))).isEmpty()
+
+
 def test_vectors_link_within_their_label(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [1.0, 0.0], 2), (4, [0.0, 0.0], 1), (5, None, 1),
             (6, [1.0, None], 1), (7, [1.0, 0.0], None), (8, [1.0, 0.0], 1), (9, [float("nan"), 1.0], 1)]

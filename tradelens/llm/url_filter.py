@@ -1,10 +1,11 @@
 """Allow and block lists for crawled addresses.
 
 Rules for hosts and paths come first. For what no rule decides, a list of
-blocked addresses counts, of any length. A Bloom filter of it, of bounded
-size, reaches every task and lets nearly all unlisted addresses pass at once;
-only possible hits are joined with the list itself, which clears the filter's
-false alarms. Addresses are compared in one canonical spelling.
+blocked addresses counts, of any length. A Bloom filter of it lets nearly all
+unlisted addresses pass at once; only possible hits are joined with the list
+itself, which clears the filter's false alarms. The filter grows with the list:
+a small one reaches every task, a larger one is joined by its blocks. Addresses
+are compared in one canonical spelling.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ TRACKING = r"(?:^|&)(?:utm_[^=&]*|ref|gclid|fbclid)(?:=[^&]*)?(?=&|$)"
 #: A block is eight words of 64 bits; an address sets one bit of each word in one block.
 WORDS = 8
 KEYS_PER_BLOCK = 32
-#: At 72 bytes a block the filter stays under 10 MB. A longer list only means more possible hits.
-MAX_BLOCKS = 1 << 17
+#: At 72 bytes a block a filter of so many stays under 10 MB and is sent to every task.
+MAX_BROADCAST_BLOCKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,11 @@ class UrlRule:
     target: str
 
 
+#: Sites that are judged without looking at the list.
+SITE_RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"), UrlRule("block", "example.com/de/"),
+              UrlRule("allow", "org/fr/"))
+
+
 def host(url: Column) -> Column:
     """The lower-cased host, empty for null and without ``://``."""
     return F.translate(F.coalesce(F.regexp_extract(url, PARTS, 1), F.lit("")), UPPER, LOWER)
@@ -55,7 +61,7 @@ def canonical(url: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
     """The longest rule that fits, as a struct of its fields; null if none does."""
-    fitting = []
+    fitting = [F.lit(None).cast("struct<target:string,verdict:string>")]
     for rule in sorted(rules, key=lambda r: -len(r.target)):
         domain, slash, start = rule.target.partition("/")
         fits = ((host == domain) | host.endswith(f".{domain}")) & path.startswith(slash + start)
@@ -83,11 +89,12 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], listed: DataFrame)
     ``listed (address)`` holds canonical addresses to block where no rule fits;
     nulls and repeats in it change nothing. Null addresses and those without
     ``://`` have an empty host and path and are allowed. Other columns are
-    ignored, repeated rows are judged alike.
+    ignored, repeated rows are judged alike, no rows give an empty result.
     """
     listed = stage(listed.where("address <> ''").select("address").distinct(), "listed-addresses")
-    blocks = min(MAX_BLOCKS, listed.count() // KEYS_PER_BLOCK + 1)
+    blocks = listed.count() // KEYS_PER_BLOCK + 1
     bloom = stage(bloom_filter(listed, blocks), "address-filter")
+    bloom = F.broadcast(bloom) if blocks <= MAX_BROADCAST_BLOCKS else bloom
 
     url = F.col("url")
     known = (pages.select("page_id", "url", host(url).alias("host"), path(url).alias("path"), canonical(url).alias("address"))
@@ -96,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], listed: DataFrame)
     passes = F.col("fit").isNull() & F.col("word0").isNotNull()
     for i, bit in enumerate(_bits(F.col("address"))):
         passes &= F.col(f"word{i}").bitwiseAND(bit) != 0
-    sifted = known.join(F.broadcast(bloom), "block", "left").withColumn("possible", F.coalesce(passes, F.lit(False)))
+    sifted = known.join(bloom, "block", "left").withColumn("possible", F.coalesce(passes, F.lit(False)))
     hits = sifted.where("possible").join(listed.withColumn("listed", F.lit(True)), "address", "left")
     judged = hits.select("page_id", "host", "path", "fit", F.col("listed").isNotNull().alias("listed")).unionByName(
         sifted.where("NOT possible").select("page_id", "host", "path", "fit", F.lit(False).alias("listed")))
