@@ -123,3 +123,14 @@ def test_declared_schema_read_keeps_column_order(spark, scratch):
     back = read_parquet(spark, path, SCHEMA, "t")
     assert back.columns == SCHEMA.fieldNames()
     assert _rows(back.where(F.col("id") == 4)) == [(4, None, dt.date(2023, 12, 31), 0.0)] * 2
+
+
+@pytest.mark.parametrize("second", ["CAST(1 AS BIGINT) AS a, 'x' AS b", "CAST(1 AS BIGINT) AS a, 2 AS c, true AS b"])
+def test_one_file_with_another_schema_rejects_the_folder(spark, scratch, second):
+    declared = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.BooleanType())])
+    path = f"{scratch}/table"
+    spark.sql("SELECT CAST(1 AS BIGINT) AS a, true AS b").coalesce(1).write.parquet(path)
+    assert read_parquet(spark, path, declared, "table").count() == 1
+    spark.sql(f"SELECT {second}").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_parquet(spark, path, declared, "table")

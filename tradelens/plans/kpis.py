@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tradelens.plans import marts as M
 from tradelens.plans.sql import over_base
 from tradelens.plans.workload import Workload
+from tradelens.session import output_place
+from tradelens.sources.published import PublishedTables
 
 ALL = "All"
 
@@ -136,11 +138,12 @@ def kpi_holiday_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard header after publishing the marts. Reads the tables in ``data_dir``."""
+    """Dashboard header of the published marts; publishes those of ``data_dir`` first where there are none."""
     from tradelens.plans.pipeline import TradePipeline
-    pipeline = TradePipeline(spark, data_dir)
-    catalog = pipeline.publish_marts()
-    return kpi_bounds(pipeline.published("marts/mart_sector_trend"), catalog)
+    marts = PublishedTables(spark, output_place(spark))
+    if "mart_catalog" not in marts.paths():
+        TradePipeline(spark, data_dir).publish_marts(reports=marts)
+    return kpi_bounds(marts.read("mart_sector_trend"), marts.read("mart_catalog"))
 
 
 # Reference SQL (DuckDB) for the default views.

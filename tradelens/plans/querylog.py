@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tradelens.session import run_folder
 from tradelens.sources.database import Database, session_database
 
 log = logging.getLogger(__name__)
+ANSWER_THREADS = 4
 OFFSET = r"([+-][0-9]{2}:?[0-9]{2}|Z)$"
 
 
@@ -71,16 +73,18 @@ RECORD_SCHEMA = ("dag_run_id string, query_number bigint, query_name string, row
 
 
 def answer_questions(tables: Workload, run_id: str) -> DataFrame:
-    """Answer every named question; one record per question with its row count and status."""
-    records = []
-    for number, (name, plan) in enumerate(QUESTION_PLANS.items(), start=1):
+    """Answer every named question, a few at a time; one record per question with its row count and status."""
+    def answer(item: tuple[int, str]) -> tuple:
+        number, name = item
         try:
-            rows, status = plan(tables).count(), "success"
+            rows, status = QUESTION_PLANS[name](tables).count(), "success"
         except Exception:
             log.exception("question %s failed", name)
             rows, status = 0, "failed"
-        stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        records.append((run_id, number, name, rows, status, stamp))
+        return run_id, number, name, rows, status, dt.datetime.now(dt.timezone.utc).isoformat()
+
+    with ThreadPoolExecutor(max_workers=ANSWER_THREADS) as pool:
+        records = list(pool.map(answer, enumerate(QUESTION_PLANS, start=1)))
     return tables.spark.createDataFrame(records, RECORD_SCHEMA)
 
 

@@ -1,9 +1,10 @@
 """Reading the workload's tables under declared schemas.
 
 A table is one Parquet file (or folder) per name inside a data folder. The
-file's own schema is compared with the declared one before any data is read,
+files' own schema is compared with the declared one before any data is read,
 so input with renamed or retyped columns is rejected as a whole instead of
-being read with guessed types.
+being read with guessed types. In a folder one file with other columns or types
+is enough; one that merely lacks a column which others have is read with nulls.
 """
 
 from __future__ import annotations
@@ -50,6 +51,16 @@ def _stamp(path: str) -> tuple | None:
     return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
 
 
+def stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The schema of a table's files taken together, from all their footers."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
+    except Exception as error:  # a plain Java error without a class of its own
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: its files have columns of different types") from error
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read Parquet under ``schema`` after checking the file footer agrees.
 
@@ -59,7 +70,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, name: str
     stamp = _stamp(path)
     key = (stamp, schema.json())
     if stamp is None or key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, schema, name)
+        check_schema(stored_schema(spark, path, name), schema, name)
         if stamp is not None:
             _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
