@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,38 @@ TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 BATCH_ROWS = 500
 
 
+class StagedTables:
+    """The tables that this thread stages inside a ``with`` block, so that old ones can go."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._folders = spark, []
+
+    def __enter__(self) -> StagedTables:
+        self._outer = _STAGED.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _STAGED.reset(self._outer)
+
+    def add(self, name: str) -> str:
+        """A new folder for one table."""
+        self._folders.append(run_folder(self.spark, name))
+        return self._folders[-1]
+
+    def keep_newest(self) -> None:
+        """Remove all tables staged in the block but the last one; frames that read them can't be used any more."""
+        while len(self._folders) > 1:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(0))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+_STAGED: ContextVar[StagedTables | None] = ContextVar("staged", default=None)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in a new folder of the shared storage."""
-    path = f"{run_folder(df.sparkSession, name)}/table"
+    tables = _STAGED.get() or StagedTables(df.sparkSession)
+    path = f"{tables.add(name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
