@@ -5,6 +5,11 @@ bag of sentences; a sentence's score comes from its words and word beginnings,
 and the document's score is the chance that at least one sentence is toxic
 (noisy-or). Training on document labels so teaches scores of sentences, which
 then show where a rejected document offends.
+
+A long document has many sentences with a word that only a few toxic documents
+happened to use. They must not add up to a toxic one. So a sentence without
+evidence scores zero, features that chance can explain count less, and only
+sentences that offend by themselves add up when a document is judged.
 """
 
 from __future__ import annotations
@@ -74,12 +79,26 @@ class Model:
                     marks.update(hit)
             if marks:
                 logit = self.bias + sum(self.weights[m] for m in sorted(marks))
-                found.append((match.start(), match.end(), float(1 / (1 + np.exp(-logit)))))
+                harm = max(0.0, np.logaddexp(0, logit) - np.logaddexp(0, self.bias))
+                found.append((match.start(), match.end(), float(-np.expm1(-harm))))
         return found
 
 
 def noisy_or(scores: Iterable[float]) -> float:
-    return float(1 - np.prod([1 - s for s in scores]))
+    """The chance that one of the sentences is toxic. Without any that offends by itself, it is the highest score."""
+    scores = list(scores)
+    offending = [s for s in scores if s >= OFFENDING_SCORE]
+    return float(1 - np.prod([1 - s for s in offending])) if offending else max(scores, default=0.0)
+
+
+def surprise(inside: int, outside: int, share: float) -> float:
+    """How unlikely it is, as minus a logarithm, that chance puts so many of a feature's documents among the toxic ones.
+
+    ``share`` is the toxic share of all documents (the bound is Chernoff's).
+    """
+    total = inside + outside
+    clean = outside * np.log(outside / total / (1 - share)) if outside else 0.0
+    return float(inside * np.log(inside / total / share) + clean)
 
 
 def fit(texts: list[str], toxic: list[int]) -> Model:
@@ -122,12 +141,19 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         logits = np.bincount(rows, weights[columns], len(docs)) + weights[-1]
-        harmless = np.bincount(docs, np.logaddexp(0, logits), len(y))  # minus the log of the chance of no toxic sentence
-        slope = np.where(y == 1, -1 / np.expm1(np.maximum(harmless, 1e-6)), 1.0)[docs] / (1 + np.exp(-logits)) / len(y)
-        gradient = np.append(np.bincount(columns, slope[rows], len(place)), slope.sum()) + SHRINK / len(y) * weights
+        # a sentence counts by what its features add to the bias, so that many harmless ones don't add up
+        harm = np.maximum(0, np.logaddexp(0, logits) - np.logaddexp(0, weights[-1]))
+        harmless = np.bincount(docs, harm, len(y))  # minus the log of the chance of no toxic sentence
+        pull = np.where(y == 1, -1 / np.expm1(np.maximum(harmless, 1e-6)), 1.0)[docs] * (harm > 0) / len(y)
+        slope = pull / (1 + np.exp(-logits))
+        gradient = np.append(np.bincount(columns, slope[rows], len(place)),
+                             slope.sum() - pull.sum() / (1 + np.exp(-weights[-1]))) + SHRINK / len(y) * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return Model(dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
+    # chance alone is expected to bring about one of all features tried this far
+    needed = np.log1p(len(likely))
+    sure = np.array([min(1.0, surprise(inside[f], outside[f], n_in / (n_in + n_out)) / needed) for f in chosen])
+    return Model(dict(zip(chosen, (weights[:-1] * sure ** 2).tolist())), float(weights[-1]))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> Broadcast:
