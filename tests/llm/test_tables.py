@@ -12,7 +12,7 @@ from tradelens.llm.components import connected_components
 from tradelens.llm.mixing import keep_mix, mix_documents
 from tradelens.llm.quality import judge_quality
 from tradelens.llm.secret_scan import secret_report
-from tradelens.llm.simhash import drop_near_copies, simhash_groups
+from tradelens.llm.simhash import close_fingerprints, drop_near_copies, simhash_groups
 from tradelens.llm.toxicity import toxicity_report
 from tradelens.llm.url_filter import UrlRule, judge_urls
 from tradelens.llm.vector_links import link_vectors
@@ -55,6 +55,13 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
         ("1", "one two three four"), ("2", "a text of its own"), ("None", "no id but copies")]
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    links = close_fingerprints(spark.range(0, 9, 4).select(F.col("id").alias("fp")))
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(sorted(r)) for r in links.collect()} == {(0, 4), (0, 8), (4, 8)}
+
+
 def test_mix_draws_rows_without_id_by_their_text(spark):
     rows = [(None if n % 2 else n, f"text {n}") for n in range(400)]
     docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")

@@ -90,7 +90,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     same_key = (F.col("slot") == F.col("other_slot")) & (F.col("part") == F.col("other_part"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     once = (F.col("slot") < BITS) | (F.col("a") < F.col("b"))
-    return zero.join(one, same_key & apart & once).select("a", "b")
+    # sizes are estimated from the fingerprints, not from their dozens of keys, which must not be broadcast
+    return zero.hint("merge").join(one, same_key & apart & once).select("a", "b")
 
 
 def _groups(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
