@@ -254,6 +254,21 @@ def test_last_month_of_a_january_latest_date_is_december(spark):
     assert Q.q_sector_last_month(trend, "Tech").first().total_volume == 7
 
 
+def test_only_rows_near_a_wanted_rank_are_taken_apart(spark, monkeypatch):
+    df = spark.range(5000).select(F.col("id").cast("double").alias("v"))
+    plans, collect = [], type(df).collect
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(type(df), "collect", noted)
+    got = order_statistics(df, {"v": lambda n: [2500, 2501]}, max_collect=5, buckets=8)["v"]
+    assert got["values"] == {2500: 2500.0, 2501: 2501.0}
+    narrowed = [p.split("Generate explode")[1] for p in plans if "Generate explode" in p]
+    assert narrowed and all("Filter" in below for below in narrowed)
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_order_statistics_equal_sorting(spark, seed):
     rng = random.Random(seed)
