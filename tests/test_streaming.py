@@ -93,6 +93,7 @@ def test_pipeline_final_holds_batch_plus_every_record(spark, data_root, scratch)
     folder = os.path.join(data_root, "sf0.001")
     pipeline = TradePipeline(spark, folder, run_dir=os.path.join(scratch, "run"))
     final = pipeline.final
+    assert not os.path.exists(os.path.join(scratch, "run", "encoded_batch"))
     records = parse_trade_messages(spark.read.parquet(os.path.join(folder, "trade_messages.parquet")))
     assert final.count() == pipeline.batch_part.count() + records.count()
     again = pipeline.consume()

@@ -1,14 +1,14 @@
 """The trade pipeline end to end, with each stage written as a table.
 
     raw tables -> integrated table -> 5% stream holdout / 95% batch part
-    batch part -> code book -> encoded batch table
+    batch part -> code book -> encoded batch rows
     trade topic -> parsed records -> encoded with the frozen book -> stream sink
     encoded batch + stream sink -> final table -> decoded -> reporting marts
 
-Every stage is written to the run's folder under the shared root and read
-back before the next stage uses it. That cuts the lineage (a lost executor
-recomputes from the last written stage, not from the raw files) and keeps
-later stages from recomputing earlier ones. What a later run goes on from, the
+Every stage but the encoded batch is written to the run's folder under the
+shared root and read back before the next stage uses it. That cuts the lineage
+(a lost executor recomputes from the last written stage, not from the raw
+files) and keeps later stages from recomputing earlier ones. What a later run goes on from, the
 frozen code book and the stream sink with its checkpoint, can lie in a folder
 that outlasts the run.
 """
@@ -155,10 +155,13 @@ class TradePipeline:
 
     @cached_property
     def final_rows(self) -> DataFrame:
-        """Encoded batch rows plus the stream sink's rows, in no order."""
+        """Encoded batch rows plus the stream sink's rows, in no order.
+
+        The batch is encoded on its way into the final table, without a table of its own.
+        """
         streamed = self.consume()
         cols = encoded_columns(self.codebook)
-        return self.encoded_batch.select(*cols).unionByName(streamed.select(*cols))
+        return encode_table(self.batch_part, self.codebook).select(*cols).unionByName(streamed.select(*cols))
 
     @cached_property
     def final(self) -> DataFrame:
