@@ -108,6 +108,16 @@ def test_pipeline_final_holds_batch_plus_every_record(spark, data_root, scratch)
     assert expected.exceptAll(decoded_batch).count() == 0
 
 
+def test_parts_are_written_without_sorting(spark, data_root, scratch):
+    run = os.path.join(scratch, "run")
+    pipeline = TradePipeline(spark, os.path.join(data_root, "sf0.001"), run_dir=run)
+    stream, batch = pipeline.parts
+    labels = [r.part for r in spark.read.parquet(f"{run}/split").select("part").coalesce(1).collect()]
+    assert sum(a != b for a, b in zip(labels, labels[1:])) > labels.count("stream")
+    assert stream.count() == labels.count("stream") == len(labels) // 20
+    assert batch.count() == len(labels) - labels.count("stream")
+
+
 def _rounded(df):
     return df.select(*[F.round(F.col(f"`{f.name}`"), 6).alias(f.name) if f.dataType.typeName() == "double"
                        else F.col(f"`{f.name}`") for f in df.schema.fields])

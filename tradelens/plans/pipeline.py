@@ -109,13 +109,13 @@ class TradePipeline:
 
     @cached_property
     def parts(self) -> tuple[DataFrame, DataFrame]:
-        """The stream holdout and the batch part, labelled in one pass and written once."""
-        path = f"{self.run_dir}/split"
-        labeled = label_holdout(self.integrated, HOLDOUT_FRACTION, SPLIT_SEED, "part")
-        labeled.write.mode("overwrite").partitionBy("part").parquet(path)
-        schema = self.integrated.schema
-        return (self.spark.read.schema(schema).parquet(f"{path}/part=stream"),
-                self.spark.read.schema(schema).parquet(f"{path}/part=batch"))
+        """The stream holdout and the batch part, written at once with a column that tells them apart.
+
+        A folder for each part would have every task sort its rows by part first.
+        """
+        labeled = self.stage("split", label_holdout(self.integrated, HOLDOUT_FRACTION, SPLIT_SEED, "part"))
+        stream, batch = [labeled.where(F.col("part") == part).drop("part") for part in ("stream", "batch")]
+        return stream, batch
 
     @property
     def stream_part(self) -> DataFrame:
