@@ -85,6 +85,7 @@ def test_filters_select_what_they_name(spark, data_root):
         want = sorted(r.transaction_id for r in rows if fits(r))
         assert sorted(r.transaction_id for r in filter_trades(trades, **filters).collect()) == want and want
     assert filter_trades(trades, sector="no such sector").isEmpty()
+    trades.unpersist()
 
 
 @pytest.mark.parametrize("outliers,method", [(10, "none"), (11, "log")])

@@ -118,6 +118,15 @@ def test_parts_are_written_without_sorting(spark, data_root, scratch):
     assert batch.count() == len(labels) - labels.count("stream")
 
 
+def test_reports_need_no_sorted_final_table(spark, data_root, scratch):
+    run = os.path.join(scratch, "run")
+    pipeline = TradePipeline(spark, os.path.join(data_root, "sf0.001"), run_dir=run)
+    assert pipeline.publish_marts().count() == len(M.DASHBOARD_MARTS)
+    assert not os.path.exists(f"{run}/final_table")
+    assert pipeline.report_rows.exceptAll(pipeline.decoded).isEmpty()
+    assert pipeline.decoded.exceptAll(pipeline.report_rows).isEmpty()
+
+
 def _rounded(df):
     return df.select(*[F.round(F.col(f"`{f.name}`"), 6).alias(f.name) if f.dataType.typeName() == "double"
                        else F.col(f"`{f.name}`") for f in df.schema.fields])
