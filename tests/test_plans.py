@@ -13,6 +13,7 @@ from tradelens.plans import marts as M
 from tradelens.plans import questions as Q
 from tradelens.plans.workload import Workload
 from tradelens.operators.encoding import build_codebook, encode_table
+from tradelens.operators.integrate import SmallSides, integrate_trades, integrate_wide
 from tradelens.operators.reshape import filter_options
 
 
@@ -47,6 +48,14 @@ def test_star_join_broadcasts_every_lookup(tables):
     assert "SortMergeJoin" not in tree
 
 
+def test_trades_are_not_sorted_to_look_up_many_customers(tables):
+    sides = SmallSides(customers=False, stocks=True, days=True, prices=True)
+    lookups = [tables.dim_customer, tables.dim_stock, tables.dim_date, tables.clean_prices, sides]
+    for joined in (integrate_wide(tables.raw("trades"), *lookups), integrate_trades(tables.trades, *lookups)):
+        tree = plan_text(joined).split("\n\n")[0]
+        assert tree.count("ShuffledHashJoin") == 1 and "SortMergeJoin" not in tree
+
+
 @pytest.mark.parametrize("build", [
     lambda t: A.volume_by_ticker(t.final_trades),
     lambda t: A.top5_tickers(t.final_trades),
