@@ -98,11 +98,23 @@ def test_sales_use_up_the_oldest_purchases(spark, monkeypatch, block):
         day, ticker = _day(rng), rng.choice("XY")
         trades.append((number, day, rng.randrange(3), ticker, rng.choice(["BUY", "SELL"]), rng.randrange(8),
                        price[day, ticker]))
-    got = realized_gains(
-        spark.createDataFrame([t[:6] for t in trades], "transaction_id long, timestamp date, customer_id long, "
-                              "stock_ticker string, transaction_type string, quantity long"),
-        spark.createDataFrame([(*key, value) for key, value in price.items()],
-                              "timestamp date, stock_ticker string, price decimal(18,4)")).collect()
     want = _queued_gains(trades)
-    assert len(got) == len(want)
-    assert {(r.sell_id, r.buy_id): (r.quantity, r.gain, r.holding_days) for r in got} == want
+    # all holdings in blocks, some of them, none
+    for whole in (0, 66, 1_000_000):
+        monkeypatch.setattr("tradelens.operators.gains.HOLDING_TRADES", whole)
+        got = realized_gains(
+            spark.createDataFrame([t[:6] for t in trades], "transaction_id long, timestamp date, customer_id long, "
+                                  "stock_ticker string, transaction_type string, quantity long"),
+            spark.createDataFrame([(*key, value) for key, value in price.items()],
+                                  "timestamp date, stock_ticker string, price decimal(18,4)")).collect()
+        assert len(got) == len(want)
+        assert {(r.sell_id, r.buy_id): (r.quantity, r.gain, r.holding_days) for r in got} == want
+
+
+def test_trades_are_shuffled_once_for_their_gains(spark):
+    trades = spark.createDataFrame([(1, DAY, 7, "X", "BUY", 5), (2, DAY, 7, "X", "SELL", 3)],
+                                   "transaction_id long, timestamp date, customer_id long, stock_ticker string, "
+                                   "transaction_type string, quantity long")
+    prices = spark.createDataFrame([(DAY, "X", Decimal(2))], "timestamp date, stock_ticker string, price decimal(18,4)")
+    plan = realized_gains(trades, prices)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

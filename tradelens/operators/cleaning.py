@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.exprs import nan_to_null
-from tradelens.operators.integrate import BROADCAST_MAX_ROWS
+from tradelens.operators.integrate import BROADCAST_MAX_ROWS, lookup_side
 from tradelens.schemas import TRADES
 
 TRADE_COLUMNS = TRADES.fieldNames()
@@ -25,21 +25,23 @@ def regular_text(c: Column) -> Column:
 
 
 def regular_trades(trades: DataFrame) -> DataFrame:
-    """Distinct trades after repairing spelling; NaN becomes null."""
+    """Distinct trades after repairing spelling; NaN becomes null.
+
+    Copies of a trade share its id. So they are brought together by id, where
+    trades can then be compared with others of their id without a new shuffle.
+    """
     return trades.select(*TRADE_COLUMNS).withColumns({
         "stock_ticker": regular_text(F.col("stock_ticker")),
         "transaction_type": regular_text(F.col("transaction_type")),
         "average_trade_size": nan_to_null(F.col("average_trade_size")),
         "cumulative_portfolio_value": nan_to_null(F.col("cumulative_portfolio_value")),
-    }).distinct()
+    }).repartition("transaction_id").distinct()
 
 
 def _mark_known(trades: DataFrame, dimension: DataFrame, key: str, column: str, mark: str) -> DataFrame:
     """Add ``mark``: true where ``column`` occurs as ``key`` in the dimension, else null."""
     keys = dimension.select(F.col(key).alias(column)).distinct().withColumn(mark, F.lit(True))
-    if dimension.count() <= BROADCAST_MAX_ROWS:
-        keys = F.broadcast(keys)
-    return trades.join(keys, column, "left")
+    return trades.join(lookup_side(keys, dimension.count() <= BROADCAST_MAX_ROWS), column, "left")
 
 
 def judge_trades(trades: DataFrame, dim_customer: DataFrame, dim_stock: DataFrame,

@@ -22,14 +22,19 @@ def _added(before: Column, here: Column) -> Column:
 MEASURES = {"sum": (F.sum, _added), "max": (F.max, F.greatest)}
 
 
-def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
+def running(df: DataFrame, keys: list[str], order: list[str], block: Column | None,
             measures: dict[str, tuple[str, Column]]) -> DataFrame:
     """``df`` with the ``sum`` or ``max`` of each measure over the rows of its key before it, null for the first.
 
     ``measures`` maps a new column to ``(how, value)``. ``block`` must not
     fall along ``order``, and no two rows of a key may be equal in ``order``.
-    Keys and blocks hold no nulls. Nulls among the values are skipped.
+    Keys and blocks hold no nulls. Nulls among the values are skipped. Without
+    a block each key is worked through by one task, which suits keys of known
+    size: rows that already lie together by key aren't shuffled again.
     """
+    if block is None:
+        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({name: MEASURES[how][0](value).over(before) for name, (how, value) in measures.items()})
     values = {f"_{name}": value for name, (_, value) in measures.items()}
     rows = df.withColumns({"_block": block} | values)
     here = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
