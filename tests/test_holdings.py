@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -55,3 +56,24 @@ def test_estimated_quartiles_stay_near_their_ranks(spark):
         assert abs(ranked.index(quartile) - share * (n - 1)) <= 0.001 * n
     outside = sum(not row.lower_fence <= v <= row.upper_fence for v in values)
     assert (row.n, row.outlier_count, row.outlier_pct) == (n, outside, pytest.approx(100 * outside / n)) and outside == 50
+
+
+def test_risk_of_many_customers_equals_a_loop(spark, monkeypatch):
+    monkeypatch.setattr("tradelens.operators.portfolio.SIMULATED_AT_ONCE", 50)
+    rng = random.Random(5)
+    moves = {t: [rng.uniform(-0.1, 0.1) for _ in range(23)] for t in "ABCD"}
+    held = [(c, t, Decimal(rng.randrange(-900, 900))) for c in range(40) for t in rng.sample("ABCD", 1 + c % 4)]
+    got = portfolio_risk(
+        spark.createDataFrame(held, "customer_id long, stock_ticker string, market_value decimal(38,4)"),
+        spark.createDataFrame(list(moves.items()), "stock_ticker string, moves array<double>")).collect()
+    assert len(got) == len({c for c, _, value in held if value})
+    for row in got:
+        days = sorted(sum(float(value) * moves[t][day] for c, t, value in held if c == row.customer_id)
+                      for day in range(23))
+        assert row.value_at_risk == pytest.approx(-(days[1] + 0.1 * (days[2] - days[1])))
+
+
+def test_risk_without_past_days_is_unknown(spark):
+    held = spark.createDataFrame([(1, "A", Decimal(5))], "customer_id long, stock_ticker string, market_value decimal(38,4)")
+    (row,) = portfolio_risk(held, spark.createDataFrame([("A", [])], "stock_ticker string, moves array<double>")).collect()
+    assert (row.position_count, row.value_at_risk) == (1, None)

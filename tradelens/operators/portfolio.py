@@ -7,6 +7,11 @@ join with one row per calendar day and ticker, not by a range join.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,8 @@ MONEY = "decimal(38,4)"
 MIN_EARLIER_TRADES = 10
 UNUSUAL_Z = 3.0
 RISK_QUANTILE = 0.05
+#: Simulated results, customers times days, that a task holds at once.
+SIMULATED_AT_ONCE = 2_000_000
 
 
 def sheet_prices(sheet: DataFrame) -> DataFrame:
@@ -85,26 +92,48 @@ def daily_returns(sheet: DataFrame) -> DataFrame:
     return moves.groupBy("stock_ticker").agg(F.transform(ordered, lambda d: d["move"]).alias("moves"))
 
 
-def _quantile(values: Column, share: float) -> Column:
-    """Linearly interpolated quantile of an array; null for an empty one."""
-    def read(s: Column) -> Column:
-        place = F.lit(share) * (F.size(s) - 1)
-        low = F.floor(place).cast("int")
-        below = F.get(s, low)
-        return below + (place - low) * (F.coalesce(F.get(s, low + 1), below) - below)
-    # The sorted array is bound once, as its only element, and read several times.
-    return F.get(F.transform(F.array(F.array_sort(values)), read), F.lit(0))
+def _daily_loss(moves: dict[str, list[float]]) -> Callable[..., Column]:
+    """Function of a customer's tickers and their values: the loss that one day in twenty exceeded.
+
+    ``moves`` holds each ticker's past daily returns. Null if there are none.
+    """
+    tickers, days = pd.Index(list(moves), dtype=object), max(map(len, moves.values()), default=0)
+    # The last row stands for tickers without returns.
+    table = np.array([*moves.values(), [np.nan] * days], dtype=float)
+    place = RISK_QUANTILE * (days - 1)
+    low = math.floor(place)
+    high = min(low + 1, days - 1)
+
+    @F.pandas_udf("double")
+    def loss(held: pd.Series, values: pd.Series) -> pd.Series:
+        losses = np.full(len(held), np.nan)
+        step = max(1, SIMULATED_AT_ONCE // max(1, days))
+        for start in range(0, len(held) if days else 0, step):
+            part = held.iloc[start:start + step]
+            sizes = part.map(len).to_numpy()
+            first = np.cumsum(sizes) - sizes
+            row = tickers.get_indexer(np.concatenate(part.to_list()))
+            value = np.concatenate(values.iloc[start:start + step].to_list())
+            results = np.zeros((len(part), days))
+            for k in range(sizes.max()):
+                customers = np.flatnonzero(sizes > k)
+                position = first[customers] + k
+                results[customers] += value[position, None] * table[row[position]]
+            results.partition([low, high], axis=1)
+            below = results[:, low]
+            losses[start:start + step] = -(below + (place - low) * (results[:, high] - below))
+        return pd.Series(losses)
+    return loss
 
 
 def portfolio_risk(positions: DataFrame, returns: DataFrame) -> DataFrame:
     """Per customer: exposure, net value and the loss that one day in twenty exceeded.
 
-    The past daily returns of all tickers are one small map, so each customer's
-    simulated results are summed within their own row, without a row per
-    customer and day.
+    The past daily returns of all tickers are one small table, as the price
+    sheet is. Each task has it and simulates the days of many customers at
+    once, without a row per customer and day.
     """
-    moves = returns.select(F.map_from_entries(F.collect_list(F.struct("stock_ticker", "moves")))).scalar()
-    days = returns.select(F.max(F.size("moves"))).scalar()
+    loss = _daily_loss({r["stock_ticker"]: r["moves"] for r in returns.select("stock_ticker", "moves").collect()})
     value = F.col("market_value")
     held = (positions.where(value != 0).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("position_count"),
@@ -112,13 +141,8 @@ def portfolio_risk(positions: DataFrame, returns: DataFrame) -> DataFrame:
                  F.sum(value).cast(MONEY).alias("net_value"),
                  F.sort_array(F.collect_list(F.struct("stock_ticker", value.cast("double").alias("value"))))
                  .alias("held")))
-    results = F.aggregate(
-        "held", F.array_repeat(F.lit(0.0), F.col("days")),
-        lambda total, p: F.zip_with(total, F.element_at("moves", p["stock_ticker"]),
-                                    lambda t, move: t + p["value"] * move))
-    held = held.withColumns({"moves": moves, "days": days})
     return held.select("customer_id", "position_count", "exposure", "net_value",
-                       (-_quantile(results, RISK_QUANTILE)).alias("value_at_risk"))
+                       loss("held.stock_ticker", "held.value").alias("value_at_risk"))
 
 
 def unusual_trades(trades: DataFrame) -> DataFrame:
