@@ -230,6 +230,18 @@ def test_split_refines_a_large_cut_bucket(spark):
     assert pick(coarse) == pick(fine) and len(pick(fine)) == 1000
 
 
+def test_split_is_the_same_with_hash_buckets_kept_as_a_column(spark):
+    from tradelens.operators.sampling import hash_bucket, label_holdout
+
+    df = spark.range(3000).selectExpr("id % 1500 AS id", "id / 7 AS x")
+    kept = df.withColumn("bucket", hash_bucket(df))
+    for most in (3, 2_000_000):
+        want = sorted(map(tuple, label_holdout(df, 0.05, 42, "part", most).collect()))
+        got = sorted(map(tuple, label_holdout(kept, 0.05, 42, "part", most, bucket="bucket").collect()))
+        assert got == want and sum(row[-1] == "stream" for row in got) == 150
+
+
+
 def test_sample_is_reproducible(spark):
     df = spark.range(1000).withColumnRenamed("id", "x")
     a = sorted(r.x for r in sample_rows(df.repartition(3), 10, 42).collect())
