@@ -160,3 +160,13 @@ def test_published_tables_equal_their_queries_on_the_decoded_table(spark, data_r
     per_result = {r.result_name: r["count"] for r in long.groupBy("result_name").count().collect()}
     expected = {name: query(decoded).count() for name, (query, _) in DECODED_RESULTS.items()}
     assert per_result == {name: n for name, n in expected.items() if n}
+
+
+def test_each_payload_is_parsed_once(spark):
+    # a payload made up for the test
+    sent = spark.createDataFrame([(0, 1, '{"transaction_id": 5, "timestamp": "2024-03-01", "quantity": 7}')],
+                                 "msg_partition int, msg_offset long, payload string")
+    records = parse_trade_messages(sent)
+    (row,) = records.collect()
+    assert (row.msg_offset, row.transaction_id, row.quantity, row.stock_ticker) == (1, 5, 7, None)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
