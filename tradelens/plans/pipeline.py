@@ -107,13 +107,16 @@ class TradePipeline:
     @cached_property
     def bucketed(self) -> DataFrame:
         """The integrated table with each row's ``bucket`` for the split, so that rows are hashed once."""
-        integrated = self.tables.integrated
-        return self.stage("integrated", integrated.withColumn("bucket", hash_bucket(integrated, SPLIT_SEED)))
+        return self.stage("integrated", with_buckets(self.tables.integrated))
 
-    @property
+    @cached_property
     def integrated(self) -> DataFrame:
         return self.bucketed.drop("bucket")
 
+    def build_on(self, integrated: DataFrame) -> None:
+        """Go on from an integrated table that is already written."""
+        self.integrated, self.bucketed = integrated, with_buckets(integrated)
+
     @cached_property
     def parts(self) -> tuple[DataFrame, DataFrame]:
         """The stream holdout and the batch part, written at once with a column that tells them apart.
@@ -209,6 +212,11 @@ class TradePipeline:
         return catalog
 
 
+def with_buckets(integrated: DataFrame) -> DataFrame:
+    """The integrated table with the column ``bucket`` that its split goes by."""
+    return integrated.withColumn("bucket", hash_bucket(integrated, SPLIT_SEED))
+
+
 def mart_catalog(spark: SparkSession, marts: dict[str, DataFrame], run_time: dt.datetime) -> DataFrame:
     """Name, rows, description and run time of each written dashboard mart."""
     rows = [(name, marts[name].count(), description, run_time)

@@ -30,7 +30,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, place: str, run_time: dt
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     reports = PublishedTables(spark, place)
     pipeline = TradePipeline(spark, data_dir)
-    pipeline.integrated = reports.write("cleaned_trades", pipeline.tables.integrated)
+    pipeline.build_on(reports.write("cleaned_trades", pipeline.tables.integrated))
     pipeline.final = reports.write("final_stocks", pipeline.final_rows.orderBy("transaction_id"))
     decoded = pipeline.stage("decoded_final", pipeline.decoded)
 
