@@ -118,6 +118,19 @@ def test_parts_are_written_without_sorting(spark, data_root, scratch):
     assert batch.count() == len(labels) - labels.count("stream")
 
 
+def test_a_split_table_is_not_written_again_for_later_stages(spark, data_root, scratch):
+    run = os.path.join(scratch, "run")
+    pipeline = TradePipeline(spark, os.path.join(data_root, "sf0.001"), run_dir=run)
+    stream, batch = pipeline.stream_part, pipeline.batch_part
+    rows = pipeline.integrated.count()
+    assert stream.count() == rows // 20 and batch.unionAll(stream).exceptAll(pipeline.integrated).count() == 0
+    assert stream.count() + batch.count() == rows
+    assert sorted(os.listdir(run)) == ["integrated", "near_cut"]
+    assert spark.read.parquet(f"{run}/near_cut").count() < rows / 100
+    written = pipeline.parts
+    assert written[0].exceptAll(stream).count() == 0 and stream.exceptAll(written[0]).count() == 0
+
+
 def test_reports_need_no_sorted_final_table(spark, data_root, scratch):
     run = os.path.join(scratch, "run")
     pipeline = TradePipeline(spark, os.path.join(data_root, "sf0.001"), run_dir=run)
